@@ -100,16 +100,19 @@ class PreparedState:
         """Dense standardized array in vocabulary order."""
         return F.array(*self.scaled_columns())
 
-    def compact_features(self) -> tuple[Column, Column]:
+    def compact_columns(self) -> tuple[list[Column], list[Column]]:
         """Scaled numerics plus, per category column, the index of its vocabulary entry (-1 if none).
 
-        This is the training encoding: it carries the same information as the
-        dense array in a fraction of the bytes.
+        This is the training encoding: the same information as the dense array
+        in a fraction of the bytes, as flat primitive columns (cached and
+        moved to Arrow far faster than array columns).
         """
         nums = [
             _scale(self.filled_numeric(c).cast("double"), self.means[i], self.stds[i])
             for i, c in enumerate(self.numeric)
         ]
+        most = max([len(self.column_entries(c)) for c in self.categorical] or [0])
+        index_type = "tinyint" if most < 127 else ("smallint" if most < 32767 else "int")
         idx = []
         for c in self.categorical:
             entries = self.column_entries(c)
@@ -117,8 +120,8 @@ class PreparedState:
             e = F.lit(-1)
             for j, entry in reversed(list(enumerate(entries))):
                 e = F.when(proc == F.lit(entry[3]), F.lit(j)).otherwise(e)
-            idx.append(e)
-        return F.array(*nums), F.array(*idx)
+            idx.append(e.cast(index_type))
+        return nums, idx
 
     # ---- persistence --------------------------------------------------------
 

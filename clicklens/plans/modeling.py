@@ -181,13 +181,20 @@ def current_impressions(spark: SparkSession, folder: str, out: str, layout: Layo
     return spark.read.parquet(out)
 
 
+def expected_rows(state: PreparedState) -> int:
+    """Rows of both splits, estimated from the fitted train rows and the 80/20 split."""
+    return int(state.train_rows / 0.8) + 1
+
+
 def fit_and_train(
     labelled: DataFrame, is_train: Column, config: TrainConfig, top_n: int = 3, layout: Layout = LOG_LAYOUT
 ) -> tuple[PreparedState, TrainResult]:
     """Fit the preparation on the train rows, then run the configured training."""
     config.validate()
     state = fit_preparation(labelled.filter(is_train), layout, top_n)
-    table = cache_table(training_table(labelled, state, is_train, F.col(layout.label)))
+    table = cache_table(
+        training_table(labelled, state, is_train, F.col(layout.label)), state, expected_rows(state)
+    )
     try:
         result = train(table, state, config)
     finally:
@@ -348,7 +355,9 @@ def train_grid_runs(spark: SparkSession, folder: str, out: str | None = None, la
             try:
                 if run.top_n not in prepared:
                     state = fit_preparation(current.filter(is_train), layout, int(run.top_n))
-                    table = cache_table(training_table(current, state, is_train, F.col(layout.label)))
+                    table = cache_table(
+                        training_table(current, state, is_train, F.col(layout.label)), state, expected_rows(state)
+                    )
                     prepared[run.top_n] = (state, table)
                 state, table = prepared[run.top_n]
                 result = train(table, state, config)

@@ -70,12 +70,50 @@ class TrainResult:
     test_rows: int = 0
 
 
+def _index_dtype(state: PreparedState) -> str:
+    most = max([len(state.column_entries(c)) for c in state.categorical] or [0])
+    return "int8" if most < 127 else ("int16" if most < 32767 else "int32")
+
+
 def training_table(df: DataFrame, state: PreparedState, is_train: Column, label: Column) -> DataFrame:
-    """The compact per-row encoding used by the training passes."""
-    num, idx = state.compact_features()
-    return df.select(
-        is_train.alias("is_train"), label.cast("int").alias("label"), num.alias("num"), idx.alias("idx")
+    """The compact per-row encoding used by the training passes.
+
+    Each row becomes ``is_train``, ``label`` and one fixed-width binary record:
+    the scaled numerics as float64 followed by one small integer per category
+    column (the index of its vocabulary entry, -1 for none).  Records are
+    packed once, in Arrow batches; every training pass then moves a single
+    binary column from the cache to Python and views it as NumPy arrays
+    without copying field by field.
+    """
+    nums, idx = state.compact_columns()
+    flat = df.select(
+        is_train.alias("is_train"),
+        label.cast("tinyint").alias("label"),
+        *[x.cast("double").alias(f"n{k}") for k, x in enumerate(nums)],
+        *[x.cast("int").alias(f"c{k}") for k, x in enumerate(idx)],
     )
+    n_num, n_cat = len(nums), len(idx)
+    index_dtype = _index_dtype(state)
+
+    def pack(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for rb in batches:
+            n = rb.num_rows
+            num = np.empty((n, n_num), dtype=np.float64)
+            for k in range(n_num):
+                num[:, k] = rb.column(2 + k).to_numpy(zero_copy_only=False)
+            cat = np.empty((n, n_cat), dtype=index_dtype)
+            for k in range(n_cat):
+                cat[:, k] = rb.column(2 + n_num + k).to_numpy(zero_copy_only=False)
+            record = np.concatenate([num.view(np.uint8).reshape(n, -1), cat.view(np.uint8).reshape(n, -1)], axis=1)
+            width = record.shape[1]
+            offsets = pa.array(np.arange(n + 1, dtype=np.int32) * width, pa.int32())
+            rows = pa.BinaryArray.from_buffers(pa.binary(), n, [None, offsets.buffers()[1], pa.py_buffer(record.tobytes())])
+            yield pa.RecordBatch.from_arrays([rb.column(0), rb.column(1), rows], ["is_train", "label", "record"])
+
+    return flat.mapInArrow(pack, "is_train boolean, label tinyint, record binary")
 
 
 def initial_weights(width: int, init: str = "zeros", seed: int | None = None) -> np.ndarray:
@@ -109,6 +147,8 @@ def _pass_function(state: PreparedState, w: np.ndarray, threshold: float):
     base = float(w[0] + np.dot(w_cat, low))
     width = n_num + n_entries
     n_cat = len(offsets)
+    index_dtype = _index_dtype(state)
+    num_bytes = 8 * n_num
 
     def run(batches):
         import numpy as np
@@ -125,8 +165,12 @@ def _pass_function(state: PreparedState, w: np.ndarray, threshold: float):
                 continue
             is_train = rb.column(0).to_numpy(zero_copy_only=False).astype(bool)
             y = rb.column(1).to_numpy(zero_copy_only=False).astype(float)
-            num = rb.column(2).flatten().to_numpy(zero_copy_only=False).reshape(n, n_num)
-            idx = rb.column(3).flatten().to_numpy(zero_copy_only=False).reshape(n, n_cat).astype(np.int64)
+            col = rb.column(2)
+            bounds = np.frombuffer(col.buffers()[1], dtype=np.int32, count=col.offset + n + 1)[col.offset :]
+            data = np.frombuffer(col.buffers()[2], dtype=np.uint8)[bounds[0] : bounds[-1]]
+            block = data.reshape(n, -1)
+            num = np.ascontiguousarray(block[:, :num_bytes]).view(np.float64)
+            idx = np.ascontiguousarray(block[:, num_bytes:]).view(index_dtype).astype(np.int64)
             gidx = np.where(idx < 0, n_entries, idx + offsets_arr)
             z = base + num @ w_num + lookup[gidx].sum(axis=1)
             m = np.where(y == 1.0, z, -z)
@@ -203,13 +247,23 @@ def penalty_gradient(w: np.ndarray, penalty: str | None, reg_param: float) -> np
     return g
 
 
-def cache_table(table: DataFrame) -> DataFrame:
-    """Persist the training table once, spread over at least the default parallelism."""
+# Packed bytes per cached partition of the training table.
+PARTITION_BYTES = 4 << 20
+
+
+def cache_table(table: DataFrame, state: PreparedState, expected_rows: int) -> DataFrame:
+    """Persist the packed training table once, with partitions sized by bytes.
+
+    Every step is one job whose fixed cost grows with the number of tasks, so
+    the table is cut into pieces of about ``PARTITION_BYTES`` packed bytes,
+    never more than four per core (so large inputs still spread evenly over
+    the cluster in a few waves).  ``MEMORY_AND_DISK`` lets partitions spill.
+    """
     spark = table.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() < parallelism:
-        table = table.repartition(parallelism)
-    return table.persist(StorageLevel.MEMORY_AND_DISK)
+    record = 8 * len(state.numeric) + {"int8": 1, "int16": 2, "int32": 4}[_index_dtype(state)] * len(state.categorical)
+    wanted = math.ceil(max(expected_rows, 1) * (record + 16) / PARTITION_BYTES)
+    parts = max(1, min(wanted, 4 * spark.sparkContext.defaultParallelism))
+    return table.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def train(
