@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,15 +14,19 @@ def shared_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
     Jobs that write tables, stream checkpoints or cut lineage place their files
     below it, so every executor can reach them and they outlive lost executors.
+    Only a local-mode session without a setting gets a fresh scratch folder:
+    there the one machine is the whole cluster.  On a cluster the setting is
+    required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors; "
+                "jobs write their state and checkpoints below it"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors; "
-            "jobs write their state and checkpoints below it"
-        )
     return base.rstrip("/")
 
 
