@@ -26,18 +26,27 @@ def _rows_per_column(one_row: DataFrame, columns: Sequence[str], fields: Sequenc
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Non-null count, mean, sample deviation, min and max per column (one pass)."""
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"{c}__n"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__stddev"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    return _rows_per_column(df.agg(*aggs), columns, ["n", "mean", "stddev", "min", "max"])
+    """Non-null count, mean, sample deviation, min and max per column (one pass).
+
+    The columns are unpivoted to one DOUBLE value column and aggregated per
+    column name, so the partial aggregate keeps five small buffers whatever
+    the number of columns and stays inside whole-stage code generation (a
+    single wide aggregate would exceed the generated-code field limit).
+    """
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        ids=[], values=list(columns), variableColumnName="column_name", valueColumnName="x"
+    )
+    counted = long.groupBy("column_name").agg(
+        F.count("x").alias("n"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("stddev"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(F.broadcast(counted), "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "stddev", "min", "max"
+    )
 
 
 def median_numeric(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -222,29 +231,83 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``col_b`` is earlier than ``col_a`` in ``columns``.  r is NULL when fewer
     than two rows pair up or either column is constant over them, and is
     clipped to [-1, 1] against rounding.
+
+    Every task turns its Arrow batches into a NumPy matrix and gets the
+    pairwise-complete co-moments of all pairs from four masked matrix
+    products, after centring each column on its batch mean.  Each task emits
+    one row of ``k x k`` moment matrices; the driver merges those rows (one per
+    batch, bounded by the data's batch count, never by its values) with the
+    parallel-variance formulas.  As one SQL aggregate the same statistics need
+    eleven buffers per pair, which breaks whole-stage code generation beyond a
+    handful of columns.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[:i]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        y, x = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_count(y, x).alias(f"p{k}__n"),
-            F.regr_sxy(y, x).alias(f"p{k}__sxy"),
-            F.regr_sxx(y, x).alias(f"p{k}__sxx"),
-            F.regr_syy(y, x).alias(f"p{k}__syy"),
-        ]
-    one = df.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
-        n, sxy, sxx, syy = (F.col(f"p{k}__{f}") for f in ("n", "sxy", "sxx", "syy"))
-        r = F.when(
-            (n >= 2) & (sxx > 0) & (syy > 0),
-            F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))),
-        )
-        structs.append(
-            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), n.cast("bigint").alias("n"), r.alias("r"))
-        )
-    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    k = len(columns)
+    cells = k * k
+
+    def moments(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for rb in batches:
+            n_rows = rb.num_rows
+            if n_rows == 0:
+                continue
+            x = np.empty((n_rows, k))
+            for i in range(k):
+                x[:, i] = rb.column(i).to_numpy(zero_copy_only=False)
+            present = ~np.isnan(x)
+            m = present.astype(float)
+            shift = np.where(present.any(axis=0), np.nanmean(np.where(present, x, np.nan), axis=0), 0.0) if present.any() else np.zeros(k)
+            d = np.where(present, x - shift, 0.0)
+            n = m.T @ m
+            sa = d.T @ m
+            sb = m.T @ d
+            saa = (d * d).T @ m
+            sbb = m.T @ (d * d)
+            sab = d.T @ d
+            with np.errstate(divide="ignore", invalid="ignore"):
+                mean_a = np.where(n > 0, sa / n, 0.0)
+                mean_b = np.where(n > 0, sb / n, 0.0)
+                m2a = np.where(n > 0, saa - sa * mean_a, 0.0)
+                m2b = np.where(n > 0, sbb - sb * mean_b, 0.0)
+                cab = np.where(n > 0, sab - sa * mean_b, 0.0)
+            mean_a = mean_a + shift[:, None]
+            mean_b = mean_b + shift[None, :]
+            yield pa.RecordBatch.from_pydict(
+                {name: [arr.ravel().tolist()] for name, arr in
+                 (("n", n), ("mean_a", mean_a), ("mean_b", mean_b), ("m2a", m2a), ("m2b", m2b), ("cab", cab))},
+                schema=pa.schema([(f, pa.list_(pa.float64())) for f in ("n", "mean_a", "mean_b", "m2a", "m2b", "cab")]),
+            )
+
+    import numpy as np
+
+    schema = ", ".join(f"{f} array<double>" for f in ("n", "mean_a", "mean_b", "m2a", "m2b", "cab"))
+    parts = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).mapInArrow(moments, schema).collect()
+    total = {f: np.zeros(cells) for f in ("n", "mean_a", "mean_b", "m2a", "m2b", "cab")}
+    for row in parts:
+        nb = np.asarray(row.n)
+        na = total["n"]
+        both = na + nb
+        with np.errstate(divide="ignore", invalid="ignore"):
+            w = np.where(both > 0, na * nb / both, 0.0)
+            da = np.asarray(row.mean_a) - total["mean_a"]
+            db = np.asarray(row.mean_b) - total["mean_b"]
+            total["cab"] = total["cab"] + np.asarray(row.cab) + da * db * w
+            total["m2a"] = total["m2a"] + np.asarray(row.m2a) + da * da * w
+            total["m2b"] = total["m2b"] + np.asarray(row.m2b) + db * db * w
+            total["mean_a"] = np.where(both > 0, total["mean_a"] + da * np.where(both > 0, nb / both, 0.0), 0.0)
+            total["mean_b"] = np.where(both > 0, total["mean_b"] + db * np.where(both > 0, nb / both, 0.0), 0.0)
+        total["n"] = both
+    rows = []
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns[:i]):
+            c = i * k + j
+            n, sxx, syy, sxy = int(total["n"][c]), total["m2b"][c], total["m2a"][c], total["cab"][c]
+            r = None
+            if n >= 2 and sxx > 0 and syy > 0:
+                r = float(max(-1.0, min(1.0, sxy / np.sqrt(sxx * syy))))
+            rows.append((a, b, n, r))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")
 
 
 def approx_top_values(df: DataFrame, columns: Sequence[str], support: float = 0.01) -> DataFrame:

@@ -160,7 +160,7 @@ def profile_job(spark: SparkSession, folder: str, out: str | None = None, layout
         sections["describe"] = desc.unpivot(["column_name"], ["n", "mean", "stddev", "min", "max"], "item", "value") \
             .select("column_name", "item", F.col("value").cast("double").alias("value"))
         sections["median"] = profile.median_numeric(train, layout.numeric).select(
-            "column_name", F.lit("median").alias("item"), "median"
+            "column_name", F.lit("median").alias("item"), F.col("median").alias("value")
         )
         sections["top_values"] = counts.top_values(train, layout.numeric[:11], 20).select(
             "column_name", F.concat_ws(":", F.col("rank").cast("string"), F.coalesce("value", F.lit("NULL"))).alias("item"),
