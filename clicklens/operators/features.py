@@ -133,26 +133,28 @@ class PreparedState:
         return cls(**json.loads(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the state as tables below ``path``: one JSON document plus readable tables."""
-        spark.createDataFrame([(self.to_json(),)], "state string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/state")
-        self.vocabulary_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/vocabulary")
-        self.moments_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/moments")
-        fills = [(c, "median", str(self.medians[c])) for c in self.numeric] + [
-            (c, "mode", self.modes[c]) for c in self.categorical
+        """Write the state below ``path`` as one small table in a single job.
+
+        Rows ``(section, position, column_name, value, mean, std)``: the
+        fills (median or mode per column), the keep-sets, and the vocabulary
+        with the moments of every position, plus one ``state`` row holding the
+        whole state as JSON for an exact reload.
+        """
+        rows = [("state", None, None, self.to_json(), None, None)]
+        rows += [("median", None, c, str(self.medians[c]), None, None) for c in self.numeric]
+        rows += [("mode", None, c, self.modes[c], None, None) for c in self.categorical]
+        rows += [("keep", None, c, v, None, None) for c in self.categorical for v in self.keep[c]]
+        rows += [
+            ("vocabulary", int(pos), col, feat if val is None else val, float(m), float(sd))
+            for (pos, feat, col, val), m, sd in zip(self.vocabulary, self.means, self.stds)
         ]
-        spark.createDataFrame(fills, "column_name string, kind string, fill string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/fills")
-        keep = [(c, v) for c in self.categorical for v in self.keep[c]]
-        spark.createDataFrame(keep, "column_name string, value string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/keep_sets")
+        spark.createDataFrame(
+            rows, "section string, position int, column_name string, value string, mean double, std double"
+        ).coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PreparedState":
-        return cls.from_json(spark.read.parquet(f"{path}/state").collect()[0].state)
+        return cls.from_json(spark.read.parquet(path).filter(F.col("section") == "state").collect()[0].value)
 
     def vocabulary_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
@@ -181,6 +183,23 @@ def _scale(x: Column, mean: float, std: float) -> Column:
     return (x - F.lit(mean)) / F.lit(std)
 
 
+def fit_keep_sets(train: DataFrame, layout: Layout = LOG_LAYOUT, top_n: int = 3) -> tuple[dict, dict]:
+    """Only the category keep-sets and modes (one value-count shuffle, no numeric pass)."""
+    ranked = rank_values(value_counts(train, layout.categorical), max(top_n, 2)).collect()
+    by_col: dict[str, list] = {c: [] for c in layout.categorical}
+    for r in ranked:
+        by_col[r.column_name].append((int(r.rank), r.value, int(r.n)))
+    keep, modes = {}, {}
+    for c in layout.categorical:
+        ranks = sorted(by_col[c])
+        non_null = [v for _, v, _ in ranks if v is not None]
+        if not non_null:
+            raise FitError(f"category column {c} has no non-null train value, so it has no mode")
+        modes[c] = non_null[0]
+        keep[c] = sorted({v for rk, v, _ in ranks if rk <= top_n and v is not None} | {modes[c]})
+    return keep, modes
+
+
 def fit_preparation(
     train: DataFrame,
     layout: Layout = LOG_LAYOUT,

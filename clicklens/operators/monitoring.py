@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.expressions import event_day, event_hour
 from clicklens.layout import LOG_LAYOUT, Layout
-from clicklens.operators.features import PreparedState
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
@@ -73,13 +72,14 @@ def repeat_rows_report(df: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:
     )
 
 
-def unseen_category_rates(requests: DataFrame, state: PreparedState) -> DataFrame:
+def unseen_category_rates(requests: DataFrame, keep: dict[str, list[str]]) -> DataFrame:
     """Per category field: requests, NULLs, and non-null values outside the train keep-set."""
+    columns = list(keep)
     aggs = [F.count(F.lit(1)).alias("requests")]
-    for c in state.categorical:
+    for c in columns:
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-            F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*state.keep[c])).alias(f"{c}__collapsed"),
+            F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*keep[c])).alias(f"{c}__collapsed"),
         ]
     one = requests.agg(*aggs)
     structs = [
@@ -88,7 +88,7 @@ def unseen_category_rates(requests: DataFrame, state: PreparedState) -> DataFram
             F.col(f"{c}__nulls").alias("nulls"),
             F.col(f"{c}__collapsed").alias("collapsed"),
         )
-        for c in state.categorical
+        for c in columns
     ]
     return (
         one.select("requests", F.explode(F.array(*structs)).alias("r"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.layout import LOG_LAYOUT, Layout
 from clicklens.operators import monitoring
-from clicklens.plans.preparation import fitted_state
+from clicklens.operators import split
+from clicklens.operators.features import fit_keep_sets
 from clicklens.plans.profiling import click_log
 from clicklens.session import run_dir
 from clicklens.sources import drops, landed
@@ -105,5 +106,5 @@ def repeat_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def unseen_category_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of scoring requests whose category falls outside the train keep-set, per field."""
-    state = fitted_state(spark, folder)
-    return monitoring.unseen_category_rates(read_table(spark, folder, "unlabelled_log"), state)
+    keep, _ = fit_keep_sets(split.train_rows(click_log(spark, folder)))
+    return monitoring.unseen_category_rates(read_table(spark, folder, "unlabelled_log"), keep)

@@ -127,11 +127,8 @@ def unpivot_categories(spark: SparkSession, folder: str, layout: Layout = LOG_LA
     return counts.unpivot_values(click_log(spark, folder), layout.categorical, [layout.key, layout.version])
 
 
-PROFILE_SCHEMA = "section string, column_name string, item string, value double"
-
-
 def profile_job(spark: SparkSession, folder: str, out: str | None = None, layout: Layout = LOG_LAYOUT) -> DataFrame:
-    """The whole profile of the train split, written as one table per section.
+    """The whole profile of the train split, written as one table partitioned by section.
 
     Sections: row and label counts per split, column types, describe, medians,
     top values and counts, distinct and missing counts, complete-case label
@@ -184,10 +181,11 @@ def profile_job(spark: SparkSession, folder: str, out: str | None = None, layout
         sections["correlation"] = profile.correlation_matrix(train, [layout.label, *layout.numeric]).select(
             "col_a", "col_b", "r"
         ).select(F.col("col_a").alias("column_name"), F.col("col_b").alias("item"), F.col("r").alias("value"))
+        profile_table = None
         for name, frame in sections.items():
-            frame.select(F.lit(name).alias("section"), "column_name", "item", F.col("value").cast("double")).coalesce(
-                1
-            ).write.mode("overwrite").parquet(f"{out}/{name}")
+            part = frame.select(F.lit(name).alias("section"), "column_name", "item", F.col("value").cast("double"))
+            profile_table = part if profile_table is None else profile_table.unionByName(part)
+        profile_table.repartition(1).write.mode("overwrite").partitionBy("section").parquet(out)
     finally:
         train.unpersist()
-    return spark.read.schema(PROFILE_SCHEMA).parquet(*[f"{out}/{name}" for name in sections])
+    return spark.read.parquet(out).select("section", "column_name", "item", "value")
