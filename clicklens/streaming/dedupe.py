@@ -1,65 +1,70 @@
-"""Streaming de-duplication of landed impressions: the first arrival of every id wins."""
+"""Streaming de-duplication of landed impressions: the first arrival of every id wins.
 
-from __future__ import annotations
+Each micro-batch is reduced to the earliest landing of every id it holds (a
+``min_by`` aggregate, collapsed inside every task before its shuffle), then
+anti-joined with the rows already written whose landing time lies within the
+retention window before the batch.  The output is one folder per micro-batch
+(``batch=<id>``), written with overwrite, so a batch replayed after a failure
+replaces its own earlier attempt and never duplicates rows.  The lookup only
+touches output landed within the retention window (parquet min/max statistics
+skip older files), so its cost follows the window, not the whole history.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklens.layout import LOG_LAYOUT, Layout
+from clicklens.sources import landed
 
 
-def first_arrivals(
-    landed: DataFrame, layout: Layout = LOG_LAYOUT, retention: str = "7 days"
-) -> DataFrame:
-    """Streaming rows: the first arrival of each impression id, later versions and repeats dropped.
-
-    Per id the state is one flag.  Within a micro-batch the row with the
-    smallest landing time is kept, so the result does not depend on how rows
-    are cut into batches.  The state of an id expires ``retention`` after its
-    first arrival (event-time timeout on the landing time), which bounds the
-    state; a row landing again later than that would count as new.
-    """
-    schema = landed.schema
-    names = schema.fieldNames()
-    version = layout.version
-    retention_ms = _duration_ms(retention)
+def _written_batches(spark: SparkSession, out: str, before: int) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    paths = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and name[6:].isdigit() and int(name[6:]) < before:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                paths.append(status.getPath().toString())
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
 
-    def keep_first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(frames)
-        if state.exists:
-            return
-        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        times = batch[version]
-        first = batch.iloc[[int(times.values.argmin())]] if len(batch) > 1 else batch
-        state.update((True,))
-        first_ms = int(pd.Timestamp(first[version].iloc[0]).value // 1_000_000)
-        state.setTimeoutTimestamp(max(first_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
-        yield first[names]
 
-    return (
-        landed.withWatermark(version, retention)
-        .groupBy(layout.key)
-        .applyInPandasWithState(keep_first, schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
-    )
+def dedupe_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, out: str, layout: Layout = LOG_LAYOUT, retention_hours: int = 168
+) -> None:
+    """Write the first arrivals of one micro-batch that were not written before."""
+    first = landed.first_arrivals(batch, layout)
+    earlier = _written_batches(spark, out, batch_id)
+    if earlier is not None:
+        start = batch.agg(F.min(layout.version)).collect()[0][0]
+        if start is not None:
+            cutoff = F.lit(start) - F.expr(f"INTERVAL {int(retention_hours)} HOURS")
+            seen = earlier.filter(F.col(layout.version) >= cutoff).select(layout.key)
+            first = first.join(seen, layout.key, "left_anti")
+    first.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
 
-def _duration_ms(text: str) -> int:
-    amount, unit = text.split()
-    scale = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * scale[unit.rstrip("s")])
+def start_dedupe(
+    landed_stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    layout: Layout = LOG_LAYOUT,
+    available_now: bool = True,
+    retention_hours: int = 168,
+):
+    """Start the de-duplication stream; read the result with ``spark.read.parquet(out)``."""
+    spark = landed_stream.sparkSession
 
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        dedupe_batch(spark, batch, batch_id, out, layout, retention_hours)
 
-def start_dedupe(landed: DataFrame, out: str, checkpoint: str, layout: Layout = LOG_LAYOUT, available_now: bool = True):
-    """Write first arrivals to a parquet table with the exactly-once file sink."""
-    stream = first_arrivals(landed, layout)
-    writer = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode(
-        "append"
-    )
+    writer = landed_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
