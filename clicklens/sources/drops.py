@@ -19,6 +19,39 @@ from clicklens.layout import LOG_LAYOUT, Layout
 DROP_KEYS = ("file_name", "delivered_at", "line_no")
 
 
+def read_text_files(spark, path: str) -> DataFrame:
+    """Delivered text files as drop rows ``(file_name, delivered_at, line_no, line)``.
+
+    Each file is read whole (one row per file) and split on line feeds, so
+    line numbers are exact whatever the file splitting; a delivered file's
+    size is bounded by the sender's shard size, not by the data.  The
+    delivery time is the file's modification time, and ``file_name`` is the
+    path below ``path``.  A final line feed does not start an extra line.
+    """
+    root = path.rstrip("/") + "/"
+    files = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path, wholetext=True)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("delivered_at"),
+            F.col("value"),
+        )
+    )
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
+    return files.select(
+        F.regexp_replace(F.col("file_path"), "^.*?" + _escape(root.split("://")[-1]), "").alias("file_name"),
+        "delivered_at",
+        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
+    ).select("file_name", "delivered_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def _escape(text: str) -> str:
+    import re
+
+    return re.escape(text)
+
+
 def clean_line(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)

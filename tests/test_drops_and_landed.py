@@ -114,3 +114,22 @@ def test_split_rule_is_per_id(spark):
     a = {r.impression_id: r.split for r in with_split(ids.repartition(7)).collect()}
     b = {r.impression_id: r.split for r in with_split(ids.coalesce(1)).collect()}
     assert a == b
+
+
+def test_read_text_files(spark, tmp_path):
+    # Made-up delivered files: one with a CR line ending and a header, one empty line.
+    landing = tmp_path / "landing" / "2026-03-02"
+    landing.mkdir(parents=True)
+    (landing / "shard-1.tsv").write_bytes(b"Label\tI0\tC0\r\n1\t7\tx\r\n\n0\tabc\ty\n")
+    (landing / "shard-2.tsv").write_bytes(b"1\t2\tz")
+    rows = drops.read_text_files(spark, str(tmp_path / "landing")).orderBy("file_name", "line_no").collect()
+    got = [(r.file_name, r.line_no, r.line) for r in rows]
+    assert got == [
+        ("2026-03-02/shard-1.tsv", 1, "Label\tI0\tC0\r"),
+        ("2026-03-02/shard-1.tsv", 2, "1\t7\tx\r"),
+        ("2026-03-02/shard-1.tsv", 3, ""),
+        ("2026-03-02/shard-1.tsv", 4, "0\tabc\ty"),
+        ("2026-03-02/shard-2.tsv", 1, "1\t2\tz"),
+    ]
+    typed = drops.ingest_lines(drops.read_text_files(spark, str(tmp_path / "landing")), LAYOUT).collect()
+    assert sorted((r.Label, r.I0, r.C0) for r in typed) == [(0, None, "y"), (1, 2, "z"), (1, 7, "x")]
