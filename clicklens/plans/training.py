@@ -76,14 +76,16 @@ def _index_dtype(state: PreparedState) -> str:
 
 
 def training_table(df: DataFrame, state: PreparedState, is_train: Column, label: Column) -> DataFrame:
-    """The compact per-row encoding used by the training passes.
-
-    Each row becomes ``is_train``, ``label`` and one fixed-width binary record:
-    the scaled numerics as float64 followed by one small integer per category
-    column (the index of its vocabulary entry, -1 for none).  Records are
-    packed once, in Arrow batches; every training pass then moves a single
-    binary column from the cache to Python and views it as NumPy arrays
-    without copying field by field.
+    """The compact block encoding used by the training passes.
+
+    Rows are packed once, in Arrow batches, into blocks: one output row per
+    input batch, holding the row count, the train flags and labels as bytes,
+    and the fixed-width records (the scaled numerics as float64 followed by
+    one small integer per category column: the global index of its
+    vocabulary entry, or the "no entry" index).  Caching blocks instead of
+    rows means every training pass moves a few large binary values per task
+    from the cache to Python and views them as NumPy arrays without copying
+    field by field, like the instance blocks of MLlib's own solvers.
     """
     nums, idx = state.compact_columns()
     flat = df.select(
@@ -94,6 +96,8 @@ def training_table(df: DataFrame, state: PreparedState, is_train: Column, label:
     )
     n_num, n_cat = len(nums), len(idx)
     index_dtype = _index_dtype(state)
+    offsets = np.asarray(_column_offsets(state), dtype=np.int64)
+    n_entries = _entry_count(state)
 
     def pack(batches):
         import numpy as np
@@ -101,19 +105,43 @@ def training_table(df: DataFrame, state: PreparedState, is_train: Column, label:
 
         for rb in batches:
             n = rb.num_rows
+            if n == 0:
+                continue
             num = np.empty((n, n_num), dtype=np.float64)
             for k in range(n_num):
                 num[:, k] = rb.column(2 + k).to_numpy(zero_copy_only=False)
             cat = np.empty((n, n_cat), dtype=index_dtype)
             for k in range(n_cat):
-                cat[:, k] = rb.column(2 + n_num + k).to_numpy(zero_copy_only=False)
+                local = rb.column(2 + n_num + k).to_numpy(zero_copy_only=False).astype(np.int64)
+                cat[:, k] = np.where(local < 0, n_entries, local + offsets[k])
             record = np.concatenate([num.view(np.uint8).reshape(n, -1), cat.view(np.uint8).reshape(n, -1)], axis=1)
-            width = record.shape[1]
-            offsets = pa.array(np.arange(n + 1, dtype=np.int32) * width, pa.int32())
-            rows = pa.BinaryArray.from_buffers(pa.binary(), n, [None, offsets.buffers()[1], pa.py_buffer(record.tobytes())])
-            yield pa.RecordBatch.from_arrays([rb.column(0), rb.column(1), rows], ["is_train", "label", "record"])
+            flags = rb.column(0).to_numpy(zero_copy_only=False).astype(np.uint8)
+            labels = rb.column(1).to_numpy(zero_copy_only=False).astype(np.int8)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "rows": [n],
+                    "is_train": [flags.tobytes()],
+                    "label": [labels.tobytes()],
+                    "record": [record.tobytes()],
+                },
+                schema=pa.schema(
+                    [("rows", pa.int32()), ("is_train", pa.binary()), ("label", pa.binary()), ("record", pa.binary())]
+                ),
+            )
+
+    return flat.mapInArrow(pack, "rows int, is_train binary, label binary, record binary")
+
+
+def _column_offsets(state: PreparedState) -> list[int]:
+    out, pos = [], 0
+    for c in state.categorical:
+        out.append(pos)
+        pos += len(state.column_entries(c))
+    return out
+
 
-    return flat.mapInArrow(pack, "is_train boolean, label tinyint, record binary")
+def _entry_count(state: PreparedState) -> int:
+    return sum(len(state.column_entries(c)) for c in state.categorical)
 
 
 def initial_weights(width: int, init: str = "zeros", seed: int | None = None) -> np.ndarray:
@@ -133,20 +161,14 @@ def _pass_function(state: PreparedState, w: np.ndarray, threshold: float):
     live = cat_stds > 0
     inv = np.where(live, 1.0 / np.where(live, cat_stds, 1.0), 0.0)
     low = np.where(live, -cat_means * inv, 0.0)          # scaled value of an inactive indicator
-    offsets = []
-    pos = 0
-    for c in state.categorical:
-        offsets.append(pos)
-        pos += len(state.column_entries(c))
-    n_entries = pos
-    offsets_arr = np.asarray(offsets, dtype=np.int64)
+    n_entries = _entry_count(state)
     w = np.asarray(w, dtype=float)
     w_num = w[1 : 1 + n_num]
     w_cat = w[1 + n_num :]
     lookup = np.append(w_cat * inv, 0.0)                 # extra slot for "no entry"
     base = float(w[0] + np.dot(w_cat, low))
     width = n_num + n_entries
-    n_cat = len(offsets)
+    n_cat = len(state.categorical)
     index_dtype = _index_dtype(state)
     num_bytes = 8 * n_num
 
@@ -160,36 +182,31 @@ def _pass_function(state: PreparedState, w: np.ndarray, threshold: float):
         sums = np.zeros(4)   # train_loss, test_loss
         counts = np.zeros(6, dtype=np.int64)   # train_n, test_n, tp, fn, fp, tn
         for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            is_train = rb.column(0).to_numpy(zero_copy_only=False).astype(bool)
-            y = rb.column(1).to_numpy(zero_copy_only=False).astype(float)
-            col = rb.column(2)
-            bounds = np.frombuffer(col.buffers()[1], dtype=np.int32, count=col.offset + n + 1)[col.offset :]
-            data = np.frombuffer(col.buffers()[2], dtype=np.uint8)[bounds[0] : bounds[-1]]
-            block = data.reshape(n, -1)
-            num = np.ascontiguousarray(block[:, :num_bytes]).view(np.float64)
-            idx = np.ascontiguousarray(block[:, num_bytes:]).view(index_dtype).astype(np.int64)
-            gidx = np.where(idx < 0, n_entries, idx + offsets_arr)
-            z = base + num @ w_num + lookup[gidx].sum(axis=1)
-            m = np.where(y == 1.0, z, -z)
-            loss = np.logaddexp(0.0, -m)
-            p = np.exp(-np.logaddexp(0.0, -z))
-            r = np.where(is_train, p - y, 0.0)
-            grad_num += num.T @ r
-            resid_total += r.sum()
-            active += np.bincount(gidx.ravel(), weights=np.repeat(r, n_cat), minlength=n_entries + 1)
-            sums[0] += loss[is_train].sum()
-            sums[1] += loss[~is_train].sum()
-            test = ~is_train
-            pred = p >= threshold
-            counts[0] += int(is_train.sum())
-            counts[1] += int(test.sum())
-            counts[2] += int((test & (y == 1) & pred).sum())
-            counts[3] += int((test & (y == 1) & ~pred).sum())
-            counts[4] += int((test & (y == 0) & pred).sum())
-            counts[5] += int((test & (y == 0) & ~pred).sum())
+            for i in range(rb.num_rows):
+                n = int(rb.column(0)[i].as_py())
+                is_train = np.frombuffer(rb.column(1)[i].as_buffer(), dtype=np.uint8).astype(bool)
+                y = np.frombuffer(rb.column(2)[i].as_buffer(), dtype=np.int8).astype(float)
+                block = np.frombuffer(rb.column(3)[i].as_buffer(), dtype=np.uint8).reshape(n, -1)
+                num = np.ascontiguousarray(block[:, :num_bytes]).view(np.float64)
+                gidx = np.ascontiguousarray(block[:, num_bytes:]).view(index_dtype).astype(np.intp)
+                z = base + num @ w_num + lookup[gidx].sum(axis=1)
+                m = np.where(y == 1.0, z, -z)
+                loss = np.logaddexp(0.0, -m)
+                p = np.exp(-np.logaddexp(0.0, -z))
+                r = np.where(is_train, p - y, 0.0)
+                grad_num += num.T @ r
+                resid_total += r.sum()
+                active += np.bincount(gidx.ravel(), weights=np.repeat(r, n_cat), minlength=n_entries + 1)
+                test = ~is_train
+                sums[0] += loss[is_train].sum()
+                sums[1] += loss[test].sum()
+                pred = p >= threshold
+                counts[0] += int(is_train.sum())
+                counts[1] += int(test.sum())
+                counts[2] += int((test & (y == 1) & pred).sum())
+                counts[3] += int((test & (y == 1) & ~pred).sum())
+                counts[4] += int((test & (y == 0) & pred).sum())
+                counts[5] += int((test & (y == 0) & ~pred).sum())
         grad = np.empty(width + 1)
         grad[0] = resid_total
         grad[1 : 1 + n_num] = grad_num
