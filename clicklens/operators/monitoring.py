@@ -95,3 +95,30 @@ def unseen_category_rates(requests: DataFrame, keep: dict[str, list[str]]) -> Da
         .select("r.column_name", "requests", "r.nulls", "r.collapsed")
         .withColumn("collapsed_rate", F.try_divide(F.col("collapsed").cast("double"), F.col("requests").cast("double")))
     )
+
+
+def category_drift_by_day(df: DataFrame, keep: dict[str, list[str]], layout: Layout = LOG_LAYOUT) -> DataFrame:
+    """Per UTC event day and category field: rows, NULLs, and values outside the train keep-set.
+
+    A rising collapsed rate means upstream categories drifted away from what
+    the model was fitted on.  One grouped pass with two conditional counts
+    per field (well inside generated-code limits), reshaped to one row per
+    day and field.
+    """
+    columns = list(keep)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in columns:
+        aggs += [
+            F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
+            F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*keep[c])).alias(f"{c}__collapsed"),
+        ]
+    per_day = df.groupBy(event_day(F.col(layout.event_time)).alias("event_day")).agg(*aggs)
+    structs = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__nulls").alias("nulls"), F.col(f"{c}__collapsed").alias("collapsed"))
+        for c in columns
+    ]
+    return (
+        per_day.select("event_day", "rows", F.explode(F.array(*structs)).alias("d"))
+        .select("event_day", "d.column_name", "rows", "d.nulls", "d.collapsed")
+        .withColumn("collapsed_rate", F.col("collapsed") / F.col("rows"))
+    )

@@ -108,3 +108,10 @@ def unseen_category_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of scoring requests whose category falls outside the train keep-set, per field."""
     keep, _ = fit_keep_sets(split.train_rows(click_log(spark, folder)))
     return monitoring.unseen_category_rates(read_table(spark, folder, "unlabelled_log"), keep)
+
+
+def category_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of landed rows per event day whose category falls outside the train keep-set, per field."""
+    log = click_log(spark, folder)
+    keep, _ = fit_keep_sets(split.train_rows(log))
+    return monitoring.category_drift_by_day(log, keep)
