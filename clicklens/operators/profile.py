@@ -225,6 +225,55 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 15) -> DataFram
     )
 
 
+_MOMENT_FIELDS = ("n", "mean_a", "mean_b", "m2a", "m2b", "cab")
+
+
+def _moment_functions():
+    """Merge functions for pairwise co-moments, built as closures so tasks need no package import."""
+    fields = _MOMENT_FIELDS
+
+    def merge(total, part):
+        # Chan's parallel update; every entry is an array of k*k cells.
+        import numpy as np
+
+        if total is None:
+            return {f: np.asarray(part[f], dtype=float) for f in fields}
+        na, nb = total["n"], np.asarray(part["n"], dtype=float)
+        both = na + nb
+        with np.errstate(divide="ignore", invalid="ignore"):
+            w = np.where(both > 0, na * nb / both, 0.0)
+            share = np.where(both > 0, nb / both, 0.0)
+        da = np.asarray(part["mean_a"]) - total["mean_a"]
+        db = np.asarray(part["mean_b"]) - total["mean_b"]
+        return {
+            "n": both,
+            "mean_a": total["mean_a"] + da * share,
+            "mean_b": total["mean_b"] + db * share,
+            "m2a": total["m2a"] + np.asarray(part["m2a"]) + da * da * w,
+            "m2b": total["m2b"] + np.asarray(part["m2b"]) + db * db * w,
+            "cab": total["cab"] + np.asarray(part["cab"]) + da * db * w,
+        }
+
+    def to_batch(total):
+        import pyarrow as pa
+
+        return pa.RecordBatch.from_pydict(
+            {f: [total[f].tolist()] for f in fields},
+            schema=pa.schema([(f, pa.list_(pa.float64())) for f in fields]),
+        )
+
+    def merge_batches(batches):
+        total = None
+        for rb in batches:
+            cols = {f: rb.column(f).to_pylist() for f in fields}
+            for i in range(rb.num_rows):
+                total = merge(total, {f: cols[f][i] for f in fields})
+        if total is not None:
+            yield to_batch(total)
+
+    return merge, to_batch, merge_batches
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every pair over rows where both are present (one pass).
 
@@ -232,22 +281,26 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     than two rows pair up or either column is constant over them, and is
     clipped to [-1, 1] against rounding.
 
-    Every task turns its Arrow batches into a NumPy matrix and gets the
+    Every task turns its Arrow batches into NumPy matrices and gets the
     pairwise-complete co-moments of all pairs from four masked matrix
-    products, after centring each column on its batch mean.  Each task emits
-    one row of ``k x k`` moment matrices; the driver merges those rows (one per
-    batch, bounded by the data's batch count, never by its values) with the
-    parallel-variance formulas.  As one SQL aggregate the same statistics need
-    eleven buffers per pair, which breaks whole-stage code generation beyond a
-    handful of columns.
+    products, after centring each column on its batch mean; batches are
+    merged inside the task with the parallel-variance formulas, so each task
+    emits one row of ``k x k`` moment matrices.  Many tasks are merged once
+    more on executors before the driver combines the rest.  As one SQL
+    aggregate the same statistics need eleven buffers per pair, which breaks
+    whole-stage code generation beyond a handful of columns.
     """
+    import numpy as np
+
+    from clicklens.operators.partials import collect_merged
+
     k = len(columns)
-    cells = k * k
+    merge, to_batch, merge_batches = _moment_functions()
 
     def moments(batches):
         import numpy as np
-        import pyarrow as pa
 
+        total = None
         for rb in batches:
             n_rows = rb.num_rows
             if n_rows == 0:
@@ -257,7 +310,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 x[:, i] = rb.column(i).to_numpy(zero_copy_only=False)
             present = ~np.isnan(x)
             m = present.astype(float)
-            shift = np.where(present.any(axis=0), np.nanmean(np.where(present, x, np.nan), axis=0), 0.0) if present.any() else np.zeros(k)
+            counts = m.sum(axis=0)
+            shift = np.where(counts > 0, np.where(present, x, 0.0).sum(axis=0) / np.maximum(counts, 1.0), 0.0)
             d = np.where(present, x - shift, 0.0)
             n = m.T @ m
             sa = d.T @ m
@@ -268,36 +322,25 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             with np.errstate(divide="ignore", invalid="ignore"):
                 mean_a = np.where(n > 0, sa / n, 0.0)
                 mean_b = np.where(n > 0, sb / n, 0.0)
-                m2a = np.where(n > 0, saa - sa * mean_a, 0.0)
-                m2b = np.where(n > 0, sbb - sb * mean_b, 0.0)
-                cab = np.where(n > 0, sab - sa * mean_b, 0.0)
-            mean_a = mean_a + shift[:, None]
-            mean_b = mean_b + shift[None, :]
-            yield pa.RecordBatch.from_pydict(
-                {name: [arr.ravel().tolist()] for name, arr in
-                 (("n", n), ("mean_a", mean_a), ("mean_b", mean_b), ("m2a", m2a), ("m2b", m2b), ("cab", cab))},
-                schema=pa.schema([(f, pa.list_(pa.float64())) for f in ("n", "mean_a", "mean_b", "m2a", "m2b", "cab")]),
-            )
-
-    import numpy as np
-
-    schema = ", ".join(f"{f} array<double>" for f in ("n", "mean_a", "mean_b", "m2a", "m2b", "cab"))
-    parts = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).mapInArrow(moments, schema).collect()
-    total = {f: np.zeros(cells) for f in ("n", "mean_a", "mean_b", "m2a", "m2b", "cab")}
-    for row in parts:
-        nb = np.asarray(row.n)
-        na = total["n"]
-        both = na + nb
-        with np.errstate(divide="ignore", invalid="ignore"):
-            w = np.where(both > 0, na * nb / both, 0.0)
-            da = np.asarray(row.mean_a) - total["mean_a"]
-            db = np.asarray(row.mean_b) - total["mean_b"]
-            total["cab"] = total["cab"] + np.asarray(row.cab) + da * db * w
-            total["m2a"] = total["m2a"] + np.asarray(row.m2a) + da * da * w
-            total["m2b"] = total["m2b"] + np.asarray(row.m2b) + db * db * w
-            total["mean_a"] = np.where(both > 0, total["mean_a"] + da * np.where(both > 0, nb / both, 0.0), 0.0)
-            total["mean_b"] = np.where(both > 0, total["mean_b"] + db * np.where(both > 0, nb / both, 0.0), 0.0)
-        total["n"] = both
+            part = {
+                "n": n.ravel(),
+                "mean_a": (mean_a + shift[:, None]).ravel(),
+                "mean_b": (mean_b + shift[None, :]).ravel(),
+                "m2a": np.where(n > 0, saa - sa * mean_a, 0.0).ravel(),
+                "m2b": np.where(n > 0, sbb - sb * mean_b, 0.0).ravel(),
+                "cab": np.where(n > 0, sab - sa * mean_b, 0.0).ravel(),
+            }
+            total = merge(total, part)
+        if total is not None:
+            yield to_batch(total)
+
+    schema = ", ".join(f"{f} array<double>" for f in _MOMENT_FIELDS)
+    partials = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).mapInArrow(moments, schema)
+    total = None
+    for row in collect_merged(partials, merge_batches, schema):
+        total = merge(total, {f: row[f] for f in _MOMENT_FIELDS})
+    if total is None:
+        total = {f: np.zeros(k * k) for f in _MOMENT_FIELDS}
     rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns[:i]):

@@ -241,9 +241,37 @@ def _pass_function(state: PreparedState, w: np.ndarray, threshold: float):
     return run
 
 
+def _sum_partials(batches):
+    """Add partial-sum rows of the pass schema (runs on executors; no package import needed)."""
+    import numpy as np
+    import pyarrow as pa
+
+    grad = None
+    scalars = {k: 0 for k in ("train_loss", "train_n", "test_loss", "test_n", "tp", "fn", "fp", "tn")}
+    for rb in batches:
+        for i in range(rb.num_rows):
+            g = np.asarray(rb.column("grad")[i].as_py(), dtype=float)
+            grad = g if grad is None else grad + g
+            for k in scalars:
+                scalars[k] += rb.column(k)[i].as_py()
+    if grad is None:
+        return
+    yield pa.RecordBatch.from_pydict(
+        {"grad": [grad.tolist()], **{k: [v] for k, v in scalars.items()}},
+        schema=pa.schema(
+            [("grad", pa.list_(pa.float64())), ("train_loss", pa.float64()), ("train_n", pa.int64()),
+             ("test_loss", pa.float64()), ("test_n", pa.int64()), ("tp", pa.int64()), ("fn", pa.int64()),
+             ("fp", pa.int64()), ("tn", pa.int64())]
+        ),
+    )
+
+
 def full_pass(table: DataFrame, state: PreparedState, w: np.ndarray, threshold: float = 0.5) -> dict:
     """One job over the cached table at weights ``w``: summed gradient, losses and counts."""
-    rows = table.mapInArrow(_pass_function(state, w, threshold), PASS_SCHEMA).collect()
+    from clicklens.operators.partials import collect_merged
+
+    partials = table.mapInArrow(_pass_function(state, w, threshold), PASS_SCHEMA)
+    rows = collect_merged(partials, _sum_partials, PASS_SCHEMA)
     grad = np.zeros(len(w))
     out = {"train_loss": 0.0, "test_loss": 0.0, "train_n": 0, "test_n": 0, "tp": 0, "fn": 0, "fp": 0, "tn": 0}
     for r in rows:

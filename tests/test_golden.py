@@ -177,3 +177,16 @@ def test_one_hot_example(spark):
     state = fit_preparation(df, layout, top_n=3)
     got = [r.features for r in state.transform(df, ["id"], "label", scaled=False).orderBy("id").collect()]
     assert got == [[10, 0, 1, 0], [5, 1, 0, 0], [20, 0, 0, 1], [12, 0, 0, 1], [15, 0, 1, 0]]
+
+
+def test_correlation_merge_levels_agree(spark, monkeypatch):
+    from clicklens.operators import partials
+
+    rows = [(i % 7, (i * 13) % 11 if i % 5 else None, i % 3) for i in range(400)]
+    df = spark.createDataFrame(rows, "a int, b int, c int")
+    one = {(r.col_a, r.col_b): (r.n, r.r) for r in profile.correlation_matrix(df.coalesce(1), ["a", "b", "c"]).collect()}
+    monkeypatch.setattr(partials, "TREE_THRESHOLD", 2)
+    many = {(r.col_a, r.col_b): (r.n, r.r) for r in profile.correlation_matrix(df.repartition(12), ["a", "b", "c"]).collect()}
+    assert one.keys() == many.keys()
+    for key in one:
+        assert one[key][0] == many[key][0] and one[key][1] == pytest.approx(many[key][1], abs=1e-12)

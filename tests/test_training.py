@@ -100,3 +100,16 @@ def test_saved_model_scores_like_memory(spark, sf001, tmp_path):
     assert sorted(a.collect()) == sorted(b.collect())
     one = modeling.score_rows(requests.limit(1), state, result.weights, ["impression_id"]).collect()[0]
     assert one.p == {r.impression_id: r.p for r in a.collect()}[one.impression_id]
+
+
+def test_executor_side_merge_gives_the_same_sums(prepared, monkeypatch):
+    from clicklens.operators import partials
+
+    _, _, state, table = prepared
+    w = np.full(state.width + 1, 0.02)
+    direct = full_pass(table, state, w)
+    monkeypatch.setattr(partials, "TREE_THRESHOLD", 2)
+    merged = full_pass(table.repartition(9), state, w)
+    assert merged["grad"] == pytest.approx(direct["grad"], abs=1e-9)
+    assert merged["train_loss"] == pytest.approx(direct["train_loss"], abs=1e-9)
+    assert (merged["tp"], merged["tn"], merged["train_n"]) == (direct["tp"], direct["tn"], direct["train_n"])
