@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clicklens.functions.expressions import event_day
 from clicklens.layout import LOG_LAYOUT, Layout
-from clicklens.operators import monitoring
-from clicklens.operators import split
+from clicklens.operators import monitoring, split
 from clicklens.operators.features import fit_keep_sets
 from clicklens.plans.profiling import click_log
 from clicklens.session import run_dir
 from clicklens.sources import drops, landed
-from clicklens.sources.tables import read_current, read_table, write_snapshot
+from clicklens.sources.tables import merge_partitions, read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,17 +39,34 @@ def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return drops.cast_numeric(_lines(spark, folder), LOG_LAYOUT)
 
 
+FILE_BUCKETS = 64
+
+
+def file_bucket(file_name):
+    """Hash bucket of a delivered file; the landed-lines table is partitioned by it."""
+    return F.pmod(F.xxhash64(file_name), F.lit(FILE_BUCKETS)).cast("int")
+
+
 def merge_redeliveries(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the delivered lines into a landed-lines table keyed by (file, line number).
 
     The latest copy of each file replaces every line of earlier copies.  The
-    table keeps snapshots; merging the same lines again changes nothing.
+    table is partitioned by a hash bucket of the file name, so a merge rewrites
+    only the buckets holding files it delivers; merging the same lines again
+    changes nothing.
     """
     table_dir = table_dir or run_dir(spark, "landed-lines")
-    current = read_current(spark, table_dir)
     lines = _lines(spark, folder).select("file_name", "delivered_at", "line_no", "line")
-    merged = drops.merge_redeliveries(lines if current is None else current.unionByName(lines))
-    return write_snapshot(merged, table_dir)
+    merged = merge_partitions(
+        table_dir,
+        lines.withColumn("file_bucket", file_bucket(F.col("file_name"))),
+        "file_bucket",
+        lambda frame: drops.merge_redeliveries(frame)
+        .dropDuplicates(["file_name", "line_no"])
+        .withColumn("file_bucket", file_bucket(F.col("file_name"))),
+        run_dir(spark, "merge-scratch"),
+    )
+    return merged.select("file_name", "delivered_at", "line_no", "line")
 
 
 def ingest_log_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -76,12 +94,24 @@ def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_click_log(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the landed log into a current-impressions table: latest landing per impression wins."""
+    """Merge the landed log into a current-impressions table: latest landing per impression wins.
+
+    The table is partitioned by UTC event day.  Every version of an impression
+    shares its event time, and late versions land within days of it, so a merge
+    rewrites only the days its rows belong to.  Merging the same rows again
+    changes nothing.
+    """
     table_dir = table_dir or run_dir(spark, "current-impressions")
-    current = read_current(spark, table_dir)
     updates = click_log(spark, folder)
-    merged = landed.latest_versions(updates) if current is None else landed.merge_latest(current, updates)
-    return write_snapshot(merged, table_dir)
+    columns = updates.columns
+    merged = merge_partitions(
+        table_dir,
+        updates.withColumn("event_day", event_day(F.col("event_time"))),
+        "event_day",
+        lambda frame: landed.latest_versions(frame.select(*columns)).withColumn("event_day", event_day(F.col("event_time"))),
+        run_dir(spark, "merge-scratch"),
+    )
+    return merged.select(*columns)
 
 
 def hourly_ctr(spark: SparkSession, folder: str) -> DataFrame:

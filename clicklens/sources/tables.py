@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +52,48 @@ def write_snapshot(df: DataFrame, table_dir: str) -> DataFrame:
     path = f"{table_dir.rstrip('/')}/v={nxt}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def merge_partitions(
+    table_dir: str,
+    updates: DataFrame,
+    partition_col: str,
+    merge,
+    scratch: str,
+) -> DataFrame:
+    """Merge ``updates`` into a partitioned table, rewriting only the partitions they touch.
+
+    ``updates`` must carry ``partition_col``; ``merge(frame)`` reduces the union
+    of the touched partitions' current rows and the updates to the new rows of
+    those partitions.  The merged partitions are first written to ``scratch``
+    (a folder this call creates and removes), then swapped into the table with
+    dynamic partition overwrite, so untouched partitions are never read or
+    written.  A merge that fails half-way is repaired by running it again,
+    because the merge of a partition with itself is stable.  The number of
+    touched partitions is collected to the driver; it is bounded by the
+    partitioning (days or hash buckets), not by the rows.
+    """
+    spark = updates.sparkSession
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
+        return spark.read.parquet(table_dir) if _exists(spark, table_dir) else updates.limit(0)
+    frame = updates
+    if _exists(spark, table_dir):
+        current = spark.read.parquet(table_dir).filter(F.col(partition_col).isin(*touched))
+        frame = current.unionByName(updates)
+    merge(frame).write.mode("overwrite").partitionBy(partition_col).parquet(scratch)
+    (
+        spark.read.parquet(scratch)
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy(partition_col)
+        .parquet(table_dir)
+    )
+    fs, hpath = _fs(spark, scratch)
+    fs.delete(hpath, True)
+    return spark.read.parquet(table_dir)

@@ -133,3 +133,28 @@ def test_read_text_files(spark, tmp_path):
     ]
     typed = drops.ingest_lines(drops.read_text_files(spark, str(tmp_path / "landing")), LAYOUT).collect()
     assert sorted((r.Label, r.I0, r.C0) for r in typed) == [(0, None, "y"), (1, 2, "z"), (1, 7, "x")]
+
+
+def test_partitioned_merges_are_idempotent(spark, sf001, tmp_path):
+    from clicklens.plans import landing
+
+    table = str(tmp_path / "current")
+    first = sorted(landing.upsert_click_log(spark, sf001, table).collect())
+    again = sorted(landing.upsert_click_log(spark, sf001, table).collect())
+    assert first == again and len(first) == spark.read.parquet(f"{sf001}/click_log.parquet").select("impression_id").distinct().count()
+    lines = str(tmp_path / "lines")
+    once = sorted(landing.merge_redeliveries(spark, sf001, lines).collect())
+    twice = sorted(landing.merge_redeliveries(spark, sf001, lines).collect())
+    assert once == twice
+
+
+def test_partition_merge_touches_only_its_partitions(spark, tmp_path):
+    from clicklens.sources.tables import merge_partitions
+
+    table, scratch = str(tmp_path / "t"), str(tmp_path / "s")
+    base = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], "k int, v string, p int")
+    latest = lambda frame: frame.groupBy("k", "p").agg(F.max("v").alias("v")).select("k", "v", "p")
+    merge_partitions(table, base, "p", latest, scratch)
+    update = spark.createDataFrame([(1, "z", 1)], "k int, v string, p int")
+    out = sorted(tuple(r) for r in merge_partitions(table, update, "p", latest, scratch).select("k", "v", "p").collect())
+    assert out == [(1, "z", 1), (2, "b", 1), (3, "c", 2)]
