@@ -106,35 +106,40 @@ def merge_redeliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:
-    """Parse latest-copy lines: adds ``reason`` (NULL when valid) and the typed fields.
+SKIPPED = "skipped"
+
 
-    Empty lines and header lines (first field exactly the label name) are
-    dropped.  A line is invalid with reason 'field_count' when it has other
-    than ``len(layout.text_fields)`` fields, else 'label' when its first field,
-    trimmed, is not exactly '0' or '1'.
+def parse_lines(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:
+    """Parse every stored line: ``reason`` is NULL when valid, else why not.
+
+    'skipped' marks empty lines and header lines (first field exactly the
+    label name); 'field_count' a line with other than
+    ``len(layout.text_fields)`` fields; 'label' a first field that, trimmed, is
+    not exactly '0' or '1'.  Typed fields follow the line's pieces.
     """
     n = len(layout.text_fields)
     parts = line_pieces(F.col("line"))
     first = F.try_element_at(parts, F.lit(1))
-    staged = (
-        latest_copies(lines)
-        .withColumn("_parts", parts)
-        .filter((clean_line(F.col("line")) != F.lit("")) & (first != F.lit(layout.label)))
-    )
-    p = F.col("_parts")
     reason = (
-        F.when(F.size(p) != n, F.lit("field_count"))
-        .when(~F.trim(F.try_element_at(p, F.lit(1))).isin("0", "1"), F.lit("label"))
+        F.when(clean_line(F.col("line")) == F.lit(""), F.lit(SKIPPED))
+        .when(first == F.lit(layout.label), F.lit(SKIPPED))
+        .when(F.size(parts) != n, F.lit("field_count"))
+        .when(~F.trim(first).isin("0", "1"), F.lit("label"))
     )
     typed = []
     for k, name in enumerate(layout.text_fields):
-        raw = F.try_element_at(p, F.lit(k + 1))
+        raw = F.try_element_at(parts, F.lit(k + 1))
         if name == layout.label or name in layout.numeric:
             typed.append(strict_int(raw).alias(name))
         else:
             typed.append(F.nullif(raw, F.lit("")).alias(name))
-    return staged.select("file_name", "delivered_at", "line_no", "line", reason.alias("reason"), *typed)
+    return lines.select("file_name", "delivered_at", "line_no", "line", reason.alias("reason"), *typed)
+
+
+def classify_lines(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:
+    """Parsed lines of each file's latest copy, without empty and header lines."""
+    parsed = parse_lines(latest_copies(lines), layout)
+    return parsed.filter(F.col("reason").isNull() | (F.col("reason") != F.lit(SKIPPED)))
 
 
 def ingest_lines(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:

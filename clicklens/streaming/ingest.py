@@ -1,39 +1,63 @@
-"""Continuous ingestion of delivered text lines, later copies of a file replacing earlier ones."""
+"""Continuous ingestion of delivered text lines, later copies of a file replacing earlier ones.
+
+The stream keeps one table of parsed lines: every line of each file's latest
+copy with its outcome (valid, or the reason it is not), partitioned by a hash
+bucket of the file name.  Each micro-batch parses its own lines and merges
+them into the buckets they touch, so the work per batch follows the batch and
+the files it redelivers, not the whole table.  The typed rows and the
+quarantine are filters of that table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicklens.layout import LOG_LAYOUT, Layout
+from clicklens.plans.landing import file_bucket
+from clicklens.session import run_dir
 from clicklens.sources import drops
-from clicklens.sources.tables import committed_versions
+from clicklens.sources.tables import merge_partitions
 
 
-def _snapshot_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    older = [v for v in committed_versions(spark, table_dir) if v < batch_id]
-    if not older:
-        return None
-    return spark.read.parquet(f"{table_dir}/v={older[-1]}")
+def _latest_lines(frame: DataFrame) -> DataFrame:
+    return drops.latest_copies(frame).dropDuplicates(["file_name", "line_no"])
 
 
-def merge_line_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, lines_dir: str, rows_dir: str, quarantine_dir: str, layout: Layout
-) -> None:
-    """Merge one micro-batch of lines into the landed-lines, rows and quarantine tables.
+def merge_line_batch(batch: DataFrame, parsed_dir: str, layout: Layout = LOG_LAYOUT) -> None:
+    """Merge one micro-batch of lines into the parsed-lines table.
 
-    Version ``v=<batch_id>`` of each table is derived from the newest version
-    older than the batch, so replaying a batch after a crash rewrites the same
-    version.  The landed-lines table keeps only each file's latest copy; the
-    typed rows and the quarantine are parsed from it, so a later copy drops
-    every row of an earlier one, including rows the later copy lacks.
+    Rows of the touched buckets and of the batch are reduced to each file's
+    latest copy, so a later copy drops every line of an earlier one,
+    including lines it lacks.  A replayed batch merges to the same table.
     """
-    lines = batch.select("file_name", "delivered_at", "line_no", "line")
-    previous = _snapshot_before(spark, lines_dir, batch_id)
-    merged = drops.merge_redeliveries(lines if previous is None else previous.unionByName(lines))
-    merged.write.mode("overwrite").parquet(f"{lines_dir}/v={batch_id}")
-    current = spark.read.parquet(f"{lines_dir}/v={batch_id}")
-    drops.ingest_lines(current, layout).write.mode("overwrite").parquet(f"{rows_dir}/v={batch_id}")
-    drops.quarantine_lines(current, layout).write.mode("overwrite").parquet(f"{quarantine_dir}/v={batch_id}")
+    spark = batch.sparkSession
+    parsed = drops.parse_lines(batch.select("file_name", "delivered_at", "line_no", "line"), layout)
+    merge_partitions(
+        parsed_dir,
+        parsed.withColumn("file_bucket", file_bucket(F.col("file_name"))),
+        "file_bucket",
+        _latest_lines,
+        run_dir(spark, "ingest-scratch"),
+    )
+
+
+def ingested_rows(spark, parsed_dir: str, layout: Layout = LOG_LAYOUT) -> DataFrame:
+    """Typed labelled rows of the valid lines in the parsed-lines table."""
+    return (
+        spark.read.parquet(parsed_dir)
+        .filter(F.col("reason").isNull())
+        .select("file_name", "line_no", *layout.text_fields)
+    )
+
+
+def quarantined_lines(spark, parsed_dir: str) -> DataFrame:
+    """Invalid lines of the parsed-lines table with the reason."""
+    return (
+        spark.read.parquet(parsed_dir)
+        .filter(F.col("reason").isNotNull() & (F.col("reason") != F.lit(drops.SKIPPED)))
+        .select("file_name", "line_no", "reason", "line")
+    )
 
 
 def start_line_ingest(
@@ -43,18 +67,11 @@ def start_line_ingest(
     layout: Layout = LOG_LAYOUT,
     available_now: bool = True,
 ):
-    """Start the ingestion stream; returns the ``StreamingQuery``.
-
-    Tables below ``out``: ``lines`` (latest copy of every file), ``rows``
-    (typed labelled rows) and ``quarantine`` (invalid lines with reason), each
-    as committed versions ``v=<batch>``; read the newest with
-    ``clicklens.sources.tables.read_current``.
-    """
-    spark = lines.sparkSession
-    lines_dir, rows_dir, quarantine_dir = f"{out}/lines", f"{out}/rows", f"{out}/quarantine"
+    """Start the ingestion stream into ``<out>/parsed``; returns the ``StreamingQuery``."""
+    parsed_dir = f"{out}/parsed"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_line_batch(spark, batch, batch_id, lines_dir, rows_dir, quarantine_dir, layout)
+        merge_line_batch(batch, parsed_dir, layout)
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -158,3 +158,18 @@ def test_partition_merge_touches_only_its_partitions(spark, tmp_path):
     update = spark.createDataFrame([(1, "z", 1)], "k int, v string, p int")
     out = sorted(tuple(r) for r in merge_partitions(table, update, "p", latest, scratch).select("k", "v", "p").collect())
     assert out == [(1, "z", 1), (2, "b", 1), (3, "c", 2)]
+
+
+def test_stream_merge_later_copy_replaces_earlier(spark, lines, tmp_path):
+    from clicklens.streaming import ingest
+
+    parsed = str(tmp_path / "parsed")
+    first = lines.filter(F.col("delivered_at") == T1)
+    second = lines.filter(F.col("delivered_at") == T2)
+    ingest.merge_line_batch(first, parsed, LAYOUT)
+    ingest.merge_line_batch(second, parsed, LAYOUT)
+    ingest.merge_line_batch(second, parsed, LAYOUT)
+    rows = {(r.file_name, r.line_no): r.C0 for r in ingest.ingested_rows(spark, parsed, LAYOUT).collect()}
+    assert rows == {("a", 2): "x", ("a", 6): None, ("b", 1): "new"}
+    bad = {(r.file_name, r.line_no) for r in ingest.quarantined_lines(spark, parsed).collect()}
+    assert bad == {("a", 4), ("a", 5), ("a", 7)}
