@@ -371,3 +371,33 @@ def train_grid_runs(spark: SparkSession, folder: str, out: str | None = None, la
             table.unpersist()
     spark.createDataFrame(results, GRID_RESULT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/results")
     return spark.read.parquet(f"{out}/results")
+
+
+def calibration_by_decile(spark: SparkSession, folder: str, out: str | None = None, layout: Layout = LOG_LAYOUT) -> DataFrame:
+    """Predicted against observed click rate per score decile of the test split.
+
+    Trains the published model on current impressions, scores the test rows,
+    and cuts the scores at deciles from a quantile sketch (no global sort).
+    A well calibrated model has ``mean_p`` close to ``ctr`` in every decile.
+    """
+    out = out or run_dir(spark, "calibration")
+    state, result = train_landed(spark, folder, f"{out}/model")
+    current = spark.read.parquet(f"{out}/model/current")
+    test = current.filter(split_of(F.col(layout.key)) == F.lit("test"))
+    scored = score_rows(test, state, result.weights, [layout.label])
+    edges = scored.agg(F.percentile_approx("p", [i / 10 for i in range(1, 10)], 10_000).alias("e")).collect()[0].e or []
+    decile = F.lit(1)
+    for edge in edges:
+        decile = decile + (F.col("p") > F.lit(float(edge))).cast("int")
+    return (
+        scored.withColumn("decile", decile)
+        .groupBy("decile")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("p").alias("p_min"),
+            F.max("p").alias("p_max"),
+            F.avg("p").alias("mean_p"),
+            F.avg(F.col(layout.label).cast("double")).alias("ctr"),
+        )
+        .orderBy("decile")
+    )

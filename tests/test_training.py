@@ -113,3 +113,13 @@ def test_executor_side_merge_gives_the_same_sums(prepared, monkeypatch):
     assert merged["grad"] == pytest.approx(direct["grad"], abs=1e-9)
     assert merged["train_loss"] == pytest.approx(direct["train_loss"], abs=1e-9)
     assert (merged["tp"], merged["tn"], merged["train_n"]) == (direct["tp"], direct["tn"], direct["train_n"])
+
+
+def test_calibration_by_decile(spark, tiny):
+    rows = modeling.calibration_by_decile(spark, tiny).collect()
+    current = spark.read.parquet(f"{tiny}/click_log.parquet").select("impression_id").distinct()
+    test_rows = current.filter(split_of(F.col("impression_id")) == F.lit("test")).count()
+    assert sum(r.rows for r in rows) == test_rows
+    assert all(0.0 <= r.mean_p <= 1.0 and 0.0 <= r.ctr <= 1.0 for r in rows)
+    means = [r.mean_p for r in sorted(rows, key=lambda r: r.decile)]
+    assert means == sorted(means)
