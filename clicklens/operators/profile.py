@@ -167,21 +167,24 @@ def summarize(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int = 15) -> DataFrame:
+def histogram(df: DataFrame, columns: Sequence[str], bins: int = 15, bounds_known: dict | None = None) -> DataFrame:
     """Equal-width histograms over [min, max] of each column, empty bins included.
 
-    Pass 1 is a global min/max aggregate; pass 2 maps each value to its bin
+    Pass 1 is a global min/max aggregate (skipped when ``bounds_known`` gives
+    each column's observed min and max); pass 2 maps each value to its bin
     with literal bounds and counts ``(column, bin)`` with partial aggregation.
     A constant column is widened to [v - 0.5, v + 0.5]; the last bin is closed.
     """
     spark = df.sparkSession
-    bounds_row = df.agg(
-        *[F.min(F.col(c).cast("double")).alias(f"{c}__lo") for c in columns],
-        *[F.max(F.col(c).cast("double")).alias(f"{c}__hi") for c in columns],
-    ).collect()[0]
+    if bounds_known is None:
+        bounds_row = df.agg(
+            *[F.min(F.col(c).cast("double")).alias(f"{c}__lo") for c in columns],
+            *[F.max(F.col(c).cast("double")).alias(f"{c}__hi") for c in columns],
+        ).collect()[0]
+        bounds_known = {c: (bounds_row[f"{c}__lo"], bounds_row[f"{c}__hi"]) for c in columns}
     bounds = {}
     for c in columns:
-        lo, hi = bounds_row[f"{c}__lo"], bounds_row[f"{c}__hi"]
+        lo, hi = bounds_known[c]
         if lo is None:
             continue
         if lo == hi:
