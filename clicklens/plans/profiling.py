@@ -145,12 +145,18 @@ def profile_job(spark: SparkSession, folder: str, out: str | None = None, layout
     cached = [train]
     try:
         numeric_label = [*layout.numeric, layout.label]
+        # One scan of the log: rows per (split, label); the per-split totals follow from it.
+        labels = split.label_distribution(log, layout).collect()
+        totals = {"train": 0, "test": 0}
+        for r in labels:
+            totals[r.split] += r.rows
         sections: dict[str, DataFrame] = {
-            "row_counts": split.row_counts(log, layout).select(
-                F.lit(None).cast("string").alias("column_name"), F.col("split").alias("item"), F.col("rows").cast("double").alias("value")
+            "row_counts": spark.createDataFrame(
+                [(None, k, float(v)) for k, v in totals.items()], "column_name string, item string, value double"
             ),
-            "label_distribution": split.label_distribution(log, layout).select(
-                F.col("split").alias("column_name"), F.col(layout.label).cast("string").alias("item"), F.col("rows").cast("double").alias("value")
+            "label_distribution": spark.createDataFrame(
+                [(r.split, str(r[layout.label]), float(r.rows)) for r in labels],
+                "column_name string, item string, value double",
             ),
             "column_types": profile.column_types(log).select(
                 "column_name", F.col("data_type").alias("item"), F.col("position").cast("double").alias("value")
