@@ -151,8 +151,17 @@ def column_types(df: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Rows with no NULL in any column; an empty string is a value."""
-    return df.na.drop(how="any")
+    """Rows with no NULL in any column; an empty string (or NaN) is a value.
+
+    Written as one ``IS NOT NULL`` predicate per column rather than
+    ``na.drop``, so the predicates reach the parquet scan and row groups whose
+    statistics show NULLs in a column can be skipped.
+    """
+    keep = None
+    for c in df.columns:
+        cond = F.col(c).isNotNull()
+        keep = cond if keep is None else keep & cond
+    return df if keep is None else df.filter(keep)
 
 
 def summarize(df: DataFrame, column: str) -> DataFrame:
