@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import mixing, phrases, quality, sharding, substrings
+from clicklens.llm import katz, languages, mixing, near_duplicates, phrases, quality, sharding, substrings
 from clicklens.llm.storage import stored
 from clicklens.sources.tables import read_table
 
@@ -16,6 +16,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "finish")
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return katz.score_texts(read_table(spark, folder, "documents").withColumn("held_out", held_out))
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates of every document, and whether it is the one that stays."""
+    found = near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts and the verdict of the quality rules for every document."""
     features = quality.text_features(read_table(spark, folder, "documents"))
@@ -32,6 +44,12 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page; letters are learnt from a sample of the labelled documents."""
+    model = languages.fit_letters(read_table(spark, folder, "documents"))
+    return languages.identify_pages(read_table(spark, folder, "pages"), model).select("page_id", "url", "language", "probability")
+
+
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once passages that an earlier document has are removed."""
     return substrings.remove_repeats(read_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
