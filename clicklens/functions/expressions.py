@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from clicklens.layout import SPLIT_SEED, TEST_PERCENT
 
 # An optional minus followed by ASCII digits only.
-_INT_PATTERN = r"^-?[0-9]+$"
+_INT_PATTERN = r"^-?[0-9]+\z"
 
 
 def strict_int(text: Column) -> Column:

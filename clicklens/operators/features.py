@@ -100,6 +100,12 @@ class PreparedState:
         """Dense standardized array in vocabulary order."""
         return F.array(*self.scaled_columns())
 
+    def require_medians(self) -> None:
+        """Training needs a value in every cell, so every integer field needs a median."""
+        for c in self.numeric:
+            if self.medians[c] is None:
+                raise FitError(f"numeric column {c} has no non-null train value, so it has no median")
+
     def compact_columns(self) -> tuple[list[Column], list[Column]]:
         """Scaled numerics plus, per category column, the index of its vocabulary entry (-1 if none).
 
@@ -141,7 +147,7 @@ class PreparedState:
         whole state as JSON for an exact reload.
         """
         rows = [("state", None, None, self.to_json(), None, None)]
-        rows += [("median", None, c, str(self.medians[c]), None, None) for c in self.numeric]
+        rows += [("median", None, c, None if self.medians[c] is None else str(self.medians[c]), None, None) for c in self.numeric]
         rows += [("mode", None, c, self.modes[c], None, None) for c in self.categorical]
         rows += [("keep", None, c, v, None, None) for c in self.categorical for v in self.keep[c]]
         rows += [
@@ -238,9 +244,8 @@ def fit_preparation(
         by_col[r.column_name].append((int(r.rank), r.value, int(r.n)))
     medians, modes, mode_counts, top, keep = {}, {}, {}, {}, {}
     for c in numeric:
-        if stats[f"{c}__median"] is None:
-            raise FitError(f"numeric column {c} has no non-null train value, so it has no median")
-        medians[c] = int(stats[f"{c}__median"])
+        median = stats[f"{c}__median"]
+        medians[c] = None if median is None else int(median)
     for c in categorical:
         ranks = sorted(by_col[c])
         non_null = [(rk, v, n) for rk, v, n in ranks if v is not None]
@@ -257,7 +262,7 @@ def fit_preparation(
     for c in numeric:
         n = int(stats[f"{c}__n"])
         k = rows - n
-        m = float(medians[c])
+        m = float(medians[c] or 0)
         mu = float(stats[f"{c}__mean"]) if n else 0.0
         m2 = float(stats[f"{c}__var"]) * n if n else 0.0
         mean = (n * mu + k * m) / rows

@@ -132,7 +132,10 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str], lg_k: int = 14
     standard error about ``1.04 / sqrt(2**lg_k)``, 0.8% at the default), so each
     task keeps a few kilobytes per column whatever the data size.
     """
-    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(f"{c}__distinct") for c in columns]
+    # the sketch skips empty strings, so text gets a character in front
+    text = {f.name for f in df.schema if f.dataType.simpleString() == "string"}
+    value = {c: F.concat(F.lit("="), F.col(c)) if c in text else F.col(c) for c in columns}
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(value[c], lg_k)).alias(f"{c}__distinct") for c in columns]
     return _rows_per_column(df.agg(*aggs), columns, ["distinct"])
 
 
@@ -237,7 +240,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 15, bounds_know
     )
 
 
-_MOMENT_FIELDS = ("n", "mean_a", "mean_b", "m2a", "m2b", "cab")
+_MOMENT_FIELDS = ("n", "mean_a", "mean_b", "m2a", "m2b", "cab", "low", "high")  # low, high: of the first column
 
 
 def _moment_functions():
@@ -264,6 +267,8 @@ def _moment_functions():
             "m2a": total["m2a"] + np.asarray(part["m2a"]) + da * da * w,
             "m2b": total["m2b"] + np.asarray(part["m2b"]) + db * db * w,
             "cab": total["cab"] + np.asarray(part["cab"]) + da * db * w,
+            "low": np.minimum(total["low"], part["low"]),
+            "high": np.maximum(total["high"], part["high"]),
         }
 
     def to_batch(total):
@@ -342,6 +347,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 "m2b": np.where(n > 0, sbb - sb * mean_b, 0.0).ravel(),
                 "cab": np.where(n > 0, sab - sa * mean_b, 0.0).ravel(),
             }
+            for f, none, pick in (("low", np.inf, np.min), ("high", -np.inf, np.max)):
+                seen = np.where(present, x, none)
+                part[f] = np.stack([pick(np.where(present[:, [j]], seen, none), axis=0) for j in range(k)], axis=1).ravel()
             total = merge(total, part)
         if total is not None:
             yield to_batch(total)
@@ -359,7 +367,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             c = i * k + j
             n, sxx, syy, sxy = int(total["n"][c]), total["m2b"][c], total["m2a"][c], total["cab"][c]
             r = None
-            if n >= 2 and sxx > 0 and syy > 0:
+            varies = all(total["low"][x] < total["high"][x] for x in (c, j * k + i))
+            if n >= 2 and varies and sxx > 0 and syy > 0:
                 r = float(max(-1.0, min(1.0, sxy / np.sqrt(sxx * syy))))
             rows.append((a, b, n, r))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")

@@ -42,12 +42,17 @@ def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
 FILE_BUCKETS = 64
 
 
-def file_bucket(file_name):
-    """Hash bucket of a delivered file; the landed-lines table is partitioned by it."""
-    return F.pmod(F.xxhash64(file_name), F.lit(FILE_BUCKETS)).cast("int")
+def file_bucket(file_name, buckets: int = FILE_BUCKETS):
+    """Hash bucket of a delivered file; the landed-lines table is partitioned by it.
+
+    ``buckets`` belongs to a table and must not change later.  A merge rewrites
+    the buckets its files fall in, so give a large table several times as many
+    buckets as a merge brings files.
+    """
+    return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
 
 
-def merge_redeliveries(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+def merge_redeliveries(spark: SparkSession, folder: str, table_dir: str | None = None, buckets: int = FILE_BUCKETS) -> DataFrame:
     """Upsert the delivered lines into a landed-lines table keyed by (file, line number).
 
     The latest copy of each file replaces every line of earlier copies.  The
@@ -59,12 +64,11 @@ def merge_redeliveries(spark: SparkSession, folder: str, table_dir: str | None =
     lines = _lines(spark, folder).select("file_name", "delivered_at", "line_no", "line")
     merged = merge_partitions(
         table_dir,
-        lines.withColumn("file_bucket", file_bucket(F.col("file_name"))),
+        lines.withColumn("file_bucket", file_bucket(F.col("file_name"), buckets)),
         "file_bucket",
         lambda frame: drops.merge_redeliveries(frame)
         .dropDuplicates(["file_name", "line_no"])
-        .withColumn("file_bucket", file_bucket(F.col("file_name"))),
-        run_dir(spark, "merge-scratch"),
+        .withColumn("file_bucket", file_bucket(F.col("file_name"), buckets)),
     )
     return merged.select("file_name", "delivered_at", "line_no", "line")
 
@@ -96,10 +100,10 @@ def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_click_log(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """Merge the landed log into a current-impressions table: latest landing per impression wins.
 
-    The table is partitioned by UTC event day.  Every version of an impression
-    shares its event time, and late versions land within days of it, so a merge
-    rewrites only the days its rows belong to.  Merging the same rows again
-    changes nothing.
+    The table is partitioned by UTC event day.  A merge rewrites the days its
+    rows belong to and the days that already hold one of its impressions, so a
+    corrected event time leaves one row.  Merging the same rows again changes
+    nothing.
     """
     table_dir = table_dir or run_dir(spark, "current-impressions")
     updates = click_log(spark, folder)
@@ -109,14 +113,15 @@ def upsert_click_log(spark: SparkSession, folder: str, table_dir: str | None = N
         updates.withColumn("event_day", event_day(F.col("event_time"))),
         "event_day",
         lambda frame: landed.latest_versions(frame.select(*columns)).withColumn("event_day", event_day(F.col("event_time"))),
-        run_dir(spark, "merge-scratch"),
+        key="impression_id",
     )
     return merged.select(*columns)
 
 
 def hourly_ctr(spark: SparkSession, folder: str) -> DataFrame:
     """Impressions, clicks and click rate per event hour over current impressions."""
-    return monitoring.hourly_ctr(landed.latest_versions(click_log(spark, folder)))
+    log = click_log(spark, folder).select("impression_id", "event_time", "ingest_time", "Label")
+    return monitoring.hourly_ctr(landed.latest_versions(log))
 
 
 def missing_counts_by_day(spark: SparkSession, folder: str, layout: Layout = LOG_LAYOUT) -> DataFrame:

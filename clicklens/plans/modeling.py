@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -329,13 +330,15 @@ def train_grid_runs(spark: SparkSession, folder: str, out: str | None = None, la
     """Train and evaluate one model per configuration row; invalid rows are reported, not run.
 
     The current-impressions table is written once; the fitted state and the
-    cached training table are shared by all runs with the same ``top_n``.
+    cached training table are shared by all runs with the same ``top_n`` and
+    released before the next.  A run that fails for another reason than its
+    settings does not stop the others; it is raised once they are stored.
     """
     out = out or run_dir(spark, "grid")
-    runs = read_table(spark, folder, "train_runs").orderBy("run_id").collect()
+    runs = read_table(spark, folder, "train_runs").orderBy("top_n", "run_id").collect()
     current = current_impressions(spark, folder, f"{out}/current", layout)
     is_train = split_of(F.col(layout.key)) == F.lit("train")
-    results = []
+    results, failed = [], []
     prepared: dict[int, tuple[PreparedState, DataFrame]] = {}
     try:
         for run in runs:
@@ -354,6 +357,9 @@ def train_grid_runs(spark: SparkSession, folder: str, out: str | None = None, la
             )
             try:
                 if run.top_n not in prepared:
+                    for _, table in prepared.values():
+                        table.unpersist()
+                    prepared.clear()
                     state = fit_preparation(current.filter(is_train), layout, int(run.top_n))
                     table = cache_table(
                         training_table(current, state, is_train, F.col(layout.label)), state, expected_rows(state)
@@ -364,12 +370,17 @@ def train_grid_runs(spark: SparkSession, folder: str, out: str | None = None, la
             except ValueError as exc:
                 results.append((run.run_id, "invalid", str(exc), None, None, None, None))
                 continue
+            except PySparkException as exc:
+                failed.append((run.run_id, exc))
+                continue
             m = metrics.metrics_from_counts(**result.confusion)
             results.append((run.run_id, "ok", None, m["accuracy"], m["precision"], m["recall"], m["f1"]))
     finally:
         for _, table in prepared.values():
             table.unpersist()
     spark.createDataFrame(results, GRID_RESULT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/results")
+    if failed:
+        raise RuntimeError(f"runs {[r for r, _ in failed]} failed; the others are stored in {out}/results") from failed[0][1]
     return spark.read.parquet(f"{out}/results")
 
 

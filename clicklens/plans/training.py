@@ -71,8 +71,8 @@ class TrainResult:
 
 
 def _index_dtype(state: PreparedState) -> str:
-    most = max([len(state.column_entries(c)) for c in state.categorical] or [0])
-    return "int8" if most < 127 else ("int16" if most < 32767 else "int32")
+    last = _entry_count(state)  # positions count over all columns; the last one says "no entry"
+    return "int8" if last <= 127 else ("int16" if last <= 32767 else "int32")
 
 
 def training_table(df: DataFrame, state: PreparedState, is_train: Column, label: Column) -> DataFrame:
@@ -87,6 +87,7 @@ def training_table(df: DataFrame, state: PreparedState, is_train: Column, label:
     from the cache to Python and views them as NumPy arrays without copying
     field by field, like the instance blocks of MLlib's own solvers.
     """
+    state.require_medians()
     nums, idx = state.compact_columns()
     flat = df.select(
         is_train.alias("is_train"),
@@ -294,6 +295,13 @@ def penalty_gradient(w: np.ndarray, penalty: str | None, reg_param: float) -> np
 
 # Packed bytes per cached partition of the training table.
 PARTITION_BYTES = 4 << 20
+LARGEST_PARTITION_BYTES = 256 << 20
+
+
+def training_partitions(packed_bytes: int, cores: int) -> int:
+    """Pieces of about ``PARTITION_BYTES``, at most four a core unless they would grow too large."""
+    wanted = math.ceil(packed_bytes / PARTITION_BYTES)
+    return max(1, min(wanted, 4 * cores), math.ceil(packed_bytes / LARGEST_PARTITION_BYTES))
 
 
 def cache_table(table: DataFrame, state: PreparedState, expected_rows: int) -> DataFrame:
@@ -301,13 +309,12 @@ def cache_table(table: DataFrame, state: PreparedState, expected_rows: int) -> D
 
     Every step is one job whose fixed cost grows with the number of tasks, so
     the table is cut into pieces of about ``PARTITION_BYTES`` packed bytes,
-    never more than four per core (so large inputs still spread evenly over
-    the cluster in a few waves).  ``MEMORY_AND_DISK`` lets partitions spill.
+    four per core at most, and more only where a piece would exceed
+    ``LARGEST_PARTITION_BYTES``.  ``MEMORY_AND_DISK`` lets partitions spill.
     """
     spark = table.sparkSession
     record = 8 * len(state.numeric) + {"int8": 1, "int16": 2, "int32": 4}[_index_dtype(state)] * len(state.categorical)
-    wanted = math.ceil(max(expected_rows, 1) * (record + 16) / PARTITION_BYTES)
-    parts = max(1, min(wanted, 4 * spark.sparkContext.defaultParallelism))
+    parts = training_partitions(max(expected_rows, 1) * (record + 16), spark.sparkContext.defaultParallelism)
     return table.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 

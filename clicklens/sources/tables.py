@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -54,46 +56,56 @@ def write_snapshot(df: DataFrame, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
+def _folder_value(partition_col: str) -> Column:
+    return F.regexp_extract("_metadata.file_path", f"/{partition_col}=([^/]+)/", 1)
+
+
+def read_merged(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current rows of a table written by ``merge_partitions``, or None before its first merge."""
+    current = read_current(spark, table_dir)
+    if current is None:
+        return None
+    places = current.collect()
+    column, kind = places[0]["partition_col"], places[0]["kind"]
+    rows = spark.read.parquet(*(r["path"] for r in places))
+    return rows.withColumn(column, _folder_value(column).cast(kind))
 
 
-def merge_partitions(
-    table_dir: str,
-    updates: DataFrame,
-    partition_col: str,
-    merge,
-    scratch: str,
-) -> DataFrame:
+def merge_partitions(table_dir: str, updates: DataFrame, partition_col: str, merge, key: str | None = None) -> DataFrame:
     """Merge ``updates`` into a partitioned table, rewriting only the partitions they touch.
 
     ``updates`` must carry ``partition_col``; ``merge(frame)`` reduces the union
     of the touched partitions' current rows and the updates to the new rows of
-    those partitions.  The merged partitions are first written to ``scratch``
-    (a folder this call creates and removes), then swapped into the table with
-    dynamic partition overwrite, so untouched partitions are never read or
-    written.  A merge that fails half-way is repaired by running it again,
-    because the merge of a partition with itself is stable.  The number of
-    touched partitions is collected to the driver; it is bounded by the
-    partitioning (days or hash buckets), not by the rows.
+    those partitions.  With ``key``, partitions that already hold a key of the
+    updates count as touched, so a row that moves to another partition leaves
+    its old one.
+
+    Merged partitions go to a new folder.  A small list of current folders,
+    written last, publishes them at once; readers follow the newest complete
+    list.  A merge that stops earlier changes nothing, and running it again is
+    harmless.  The list has one line per partition (days or hash buckets).
     """
     spark = updates.sparkSession
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    kind = updates.schema[partition_col].dataType.simpleString()
+    current = read_current(spark, table_dir)
+    places = {r["value"]: r["path"] for r in current.collect()} if current is not None else {}
+    touched = {str(r[0]) for r in updates.select(partition_col).distinct().collect()}
     if not touched:
-        return spark.read.parquet(table_dir) if _exists(spark, table_dir) else updates.limit(0)
+        return read_merged(spark, table_dir) if places else updates.limit(0)
+    if key and places:
+        held = spark.read.parquet(*places.values()).select(key, _folder_value(partition_col).alias("value"))
+        touched |= {r[0] for r in held.join(updates.select(key).distinct(), key, "left_semi").select("value").distinct().collect()}
     frame = updates
-    if _exists(spark, table_dir):
-        current = spark.read.parquet(table_dir).filter(F.col(partition_col).isin(*touched))
-        frame = current.unionByName(updates)
-    merge(frame).write.mode("overwrite").partitionBy(partition_col).parquet(scratch)
-    (
-        spark.read.parquet(scratch)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(partition_col)
-        .parquet(table_dir)
-    )
-    fs, hpath = _fs(spark, scratch)
-    fs.delete(hpath, True)
-    return spark.read.parquet(table_dir)
+    if old := [places.pop(v) for v in touched & places.keys()]:
+        rows = spark.read.parquet(*old).withColumn(partition_col, _folder_value(partition_col).cast(kind))
+        frame = rows.unionByName(updates)
+    folder = f"{table_dir.rstrip('/')}/data/{uuid.uuid4().hex}"
+    merge(frame).hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(folder)
+    fs, root = _fs(spark, folder)
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(f"{partition_col}="):
+            places[name.split("=", 1)[1]] = status.getPath().toString()
+    rows = [(partition_col, kind, v, path) for v, path in sorted(places.items())]
+    write_snapshot(spark.createDataFrame(rows, "partition_col string, kind string, value string, path string").coalesce(1), table_dir)
+    return read_merged(spark, table_dir)

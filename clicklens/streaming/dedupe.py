@@ -2,12 +2,11 @@
 
 Each micro-batch is reduced to the earliest landing of every id it holds (a
 ``min_by`` aggregate, collapsed inside every task before its shuffle), then
-anti-joined with the rows already written whose landing time lies within the
-retention window before the batch.  The output is one folder per micro-batch
-(``batch=<id>``), written with overwrite, so a batch replayed after a failure
-replaces its own earlier attempt and never duplicates rows.  The lookup only
-touches output landed within the retention window (parquet min/max statistics
-skip older files), so its cost follows the window, not the whole history.
+anti-joined with the ids of all rows written before, however long ago they
+landed.  Only the id column of the earlier output is read.  The output is one
+folder per micro-batch (``batch=<id>``), written with overwrite, so a batch
+replayed after a failure replaces its own earlier attempt and never duplicates
+rows.
 """
 
 from __future__ import annotations
@@ -37,17 +36,13 @@ def _written_batches(spark: SparkSession, out: str, before: int) -> DataFrame |
 
 
 def dedupe_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, out: str, layout: Layout = LOG_LAYOUT, retention_hours: int = 168
+    spark: SparkSession, batch: DataFrame, batch_id: int, out: str, layout: Layout = LOG_LAYOUT
 ) -> None:
     """Write the first arrivals of one micro-batch that were not written before."""
     first = landed.first_arrivals(batch, layout)
     earlier = _written_batches(spark, out, batch_id)
     if earlier is not None:
-        start = batch.agg(F.min(layout.version)).collect()[0][0]
-        if start is not None:
-            cutoff = F.lit(start) - F.expr(f"INTERVAL {int(retention_hours)} HOURS")
-            seen = earlier.filter(F.col(layout.version) >= cutoff).select(layout.key)
-            first = first.join(seen, layout.key, "left_anti")
+        first = first.join(earlier.select(layout.key), layout.key, "left_anti")
     first.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
 
@@ -57,13 +52,12 @@ def start_dedupe(
     checkpoint: str,
     layout: Layout = LOG_LAYOUT,
     available_now: bool = True,
-    retention_hours: int = 168,
 ):
     """Start the de-duplication stream; read the result with ``spark.read.parquet(out)``."""
     spark = landed_stream.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        dedupe_batch(spark, batch, batch_id, out, layout, retention_hours)
+        dedupe_batch(spark, batch, batch_id, out, layout)
 
     writer = landed_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

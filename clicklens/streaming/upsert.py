@@ -1,8 +1,7 @@
 """Continuous merge of landed rows into the current-impressions table.
 
-Each micro-batch is merged into the day partitions it touches (every version
-of an impression shares its event time), keeping the latest landing per
-impression, so late clicks overwrite earlier labels as they arrive.  A
+Each micro-batch is merged into the day partitions that its rows or earlier
+versions of them belong to, keeping the latest landing per impression, so late clicks overwrite earlier labels as they arrive.  A
 replayed batch merges to the same table.
 """
 
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.expressions import event_day
 from clicklens.layout import LOG_LAYOUT, Layout
-from clicklens.session import run_dir
 from clicklens.sources import landed
 from clicklens.sources.tables import merge_partitions
 
@@ -31,12 +29,12 @@ def merge_landed_batch(batch: DataFrame, table_dir: str, layout: Layout = LOG_LA
         batch.withColumn("event_day", event_day(F.col(layout.event_time))),
         "event_day",
         latest,
-        run_dir(batch.sparkSession, "upsert-scratch"),
+        key=layout.key,
     )
 
 
 def start_upsert(landed_stream: DataFrame, table_dir: str, checkpoint: str, layout: Layout = LOG_LAYOUT, available_now: bool = True):
-    """Start the merge stream; read the table with ``spark.read.parquet(table_dir)``."""
+    """Start the merge stream; read the table with ``read_merged(spark, table_dir)``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         merge_landed_batch(batch, table_dir, layout)

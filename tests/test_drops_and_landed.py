@@ -151,12 +151,12 @@ def test_partitioned_merges_are_idempotent(spark, sf001, tmp_path):
 def test_partition_merge_touches_only_its_partitions(spark, tmp_path):
     from clicklens.sources.tables import merge_partitions
 
-    table, scratch = str(tmp_path / "t"), str(tmp_path / "s")
+    table = str(tmp_path / "t")
     base = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], "k int, v string, p int")
     latest = lambda frame: frame.groupBy("k", "p").agg(F.max("v").alias("v")).select("k", "v", "p")
-    merge_partitions(table, base, "p", latest, scratch)
+    merge_partitions(table, base, "p", latest)
     update = spark.createDataFrame([(1, "z", 1)], "k int, v string, p int")
-    out = sorted(tuple(r) for r in merge_partitions(table, update, "p", latest, scratch).select("k", "v", "p").collect())
+    out = sorted(tuple(r) for r in merge_partitions(table, update, "p", latest).select("k", "v", "p").collect())
     assert out == [(1, "z", 1), (2, "b", 1), (3, "c", 2)]
 
 
