@@ -52,7 +52,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, size: str = "size", text_has
             if cut < len(places):
                 shard = shard + (group >= int(places[cut])).cast("int")
     turn = F.xxhash64(F.col(doc_id), F.col(text_hash))
-    out = running_total(docs.withColumn("shard", shard).withColumn("_turn", turn), ["shard"], "_turn", F.lit(1), "slot")
+    out = running_total(docs.withColumn("shard", shard).withColumn("_turn", turn), ["shard"], "_turn", F.lit(1), "slot", most_keys=shards)
     return out.withColumn("slot", F.col("slot") - 1).drop("_turn")
 
 
