@@ -5,8 +5,10 @@ groups by a prefix of variable length: prefixes of one word first, longer ones
 where too many suffixes share the short one.  Each group builds its part of
 the suffix tree, cut at depth ``min_words``.  A node at that depth which more
 than one document reaches is a repeated passage; longer passages are runs of
-such nodes.  Labels are 64-bit fingerprints of their words, so a suffix costs
-about ten bytes instead of its text.
+such nodes.  Labels are 56-bit fingerprints of their words, so a suffix costs
+about nine bytes instead of its text.  Labels meet only within a group of
+bounded size, so a chance agreement stays as unlikely (once in 10**10
+suffixes) however large the corpus is.
 """
 
 from __future__ import annotations
@@ -16,12 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm import words as W
 
 PREFIX_WORDS = (1, 2, 4)  # tried in this order; the last resort is the whole passage
+LABEL_BYTES = 7
 NO_ID = np.iinfo(np.int64).max  # a NULL id comes after all others
 
 
@@ -75,10 +79,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
     groups = prefix_groups(rows, min_words, group_suffixes)
     bins, n_groups = groups.shape[1], int(groups.max()) + 1
-    fields = [("part", pa.int64()), ("ids", pa.binary()), ("versions", pa.binary()), ("suffixes", pa.binary()), ("labels", pa.binary()), ("starts", pa.binary())]
-    schema = "part long, ids binary, versions binary, suffixes binary, labels binary, starts binary"
+    binaries = ["ids", "rows", "suffixes", "labels", "starts"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32  # the same again if the task is repeated
         for batch in batches:
             ids = batch.column(0).fill_null(NO_ID).to_numpy()
             versions = batch.column(1).to_numpy()
@@ -86,59 +90,76 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 starts, label, prefixes = _suffixes(piece, min_words, bins)
                 if not len(starts):
                     continue
+                number += 1
                 group = np.full(len(starts), -1)
                 for level, b in enumerate(prefixes):
                     group = np.where(group < 0, groups[level][b], group)
                 row = piece.row[starts]
+                local = (starts - piece.first[row]).astype(np.uint32)
                 own = ids[piece.first_row : piece.last_row]
                 order = np.lexsort((own[row], label))
                 same = np.zeros(len(order), bool)
                 same[1:] = label[order][1:] == label[order][:-1]
                 head = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
                 later = own[row[order]] > own[row[order[head]]]
-                known = np.zeros(len(order), bool)
-                known[order[later]] = True  # a smaller id of this piece has the passage
-                group = np.where(known, n_groups + piece.first_row % 64, group)
-                order = np.argsort(group, kind="stable")
+                known = np.sort(order[later])  # a smaller id of this piece has the passage
+                open_ = np.sort(order[~later])
+                # one row for the piece itself: its documents and what is settled; it passes the groups unchanged
+                about = (own, row[known].astype(np.uint32), versions[piece.first_row : piece.last_row], label[:0], local[known])
+                yield pa.RecordBatch.from_arrays([pa.array([n_groups + number % 4096]), pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in about)], ["part", "piece", *binaries])
+                order = open_[np.argsort(group[open_], kind="stable")]
                 cut = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
-                local = (starts - piece.first[row]).astype(np.uint32)
-                n_docs = len(own)
-                per_doc = np.zeros((len(cut) - 1, n_docs), np.uint32)
-                np.add.at(per_doc, (np.repeat(np.arange(len(cut) - 1), np.diff(cut)), row[order]), 1)
-                at_group, at_doc = np.nonzero(per_doc)
-                docs_cut = np.searchsorted(at_group, np.arange(len(cut)))
+                new_doc = np.ones(len(order), bool)
+                new_doc[1:] = (row[order][1:] != row[order][:-1]) | (group[order][1:] != group[order][:-1])
+                at = np.flatnonzero(new_doc)
+                docs_cut = np.searchsorted(at, cut)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(group[order][cut[:-1]]),
-                        W.packed(docs_cut, own[at_doc]),
-                        W.packed(docs_cut, versions[piece.first_row : piece.last_row][at_doc]),
-                        W.packed(docs_cut, per_doc[at_group, at_doc]),
-                        W.packed(cut, np.where(known, 0, label)[order].astype(np.uint64)),
+                        pa.array(np.full(len(cut) - 1, number)),
+                        W.packed(docs_cut, own[row[order[at]]]),
+                        W.packed(docs_cut, row[order[at]].astype(np.uint32)),
+                        W.packed(docs_cut, np.diff(at, append=len(order)).astype(np.uint32)),
+                        W.packed(cut, label[order].view(np.uint8).reshape(-1, 8)[:, :LABEL_BYTES].copy().view(f"V{LABEL_BYTES}")[:, 0]),
                         W.packed(cut, local[order] if local.max() > 0xFFFF else local[order].astype(np.uint16)),
                     ],
-                    schema=pa.schema(fields),
+                    ["part", "piece", *binaries],
                 )
 
     def build(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         """Deep nodes of one group: the smallest id below each, and the suffixes of larger ids."""
-        cols = {c: [np.frombuffer(x.as_py(), t) for x in table.column(c)] for c, t in (("ids", np.int64), ("versions", np.int32), ("suffixes", np.uint32), ("labels", np.uint64))}
-        starts = [np.frombuffer(x.as_buffer(), np.uint16 if len(x.as_buffer()) == 2 * len(y) else np.uint32).astype(np.uint32) for x, y in zip(table.column("starts"), cols["labels"])]
-        ids, versions, n, label = (np.concatenate(cols[c]) for c in cols)
-        starts, doc = np.concatenate(starts), np.repeat(np.arange(len(ids), dtype=np.uint32), n)
-        del cols
-        if key[0].as_py() < n_groups:
-            order = np.argsort(label)
-            label = label[order]
-            first = np.flatnonzero(np.concatenate([[True], label[1:] != label[:-1]]))
-            own = ids[doc[order]]
-            least = np.repeat(np.minimum.reduceat(own, first), np.diff(first, append=len(own)))
-            hit = np.sort(order[own > least])
-            starts, doc = starts[hit], doc[hit]
-        cut = np.flatnonzero(np.diff(doc.astype(np.int64), prepend=-1, append=-1)) if len(doc) else np.zeros(1, np.int64)
-        at = doc[cut[:-1]]
-        return pa.table({"id": pa.array(ids[at]), "version": pa.array(versions[at]), "starts": W.packed(cut, starts)})
-
-    found = rows.select("id", "version", "text").mapInArrow(deal, schema).groupBy("part").applyInArrow(build, "id long, version int, starts binary")
+        if key[0].as_py() >= n_groups:
+            return table.select(["piece", "ids", "suffixes", "rows", "starts"]).rename_columns(["piece", "ids", "versions", "rows", "starts"])
+        read = lambda c, t: [np.frombuffer(x.as_buffer(), t) for x in table.column(c)]
+        size = [len(x.as_buffer()) // LABEL_BYTES for x in table.column("labels")]
+        border = np.cumsum([0, *size])
+        wide = np.zeros((border[-1], 8), np.uint8)
+        wide[:, :LABEL_BYTES] = np.concatenate(read("labels", np.uint8)).reshape(-1, LABEL_BYTES)
+        label = wide.view(np.uint64)[:, 0]
+        starts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint16 if len(x.as_buffer()) == 2 * y else np.uint32).astype(np.uint32) for x, y in zip(table.column("starts"), size)])
+        n = np.concatenate(read("suffixes", np.uint32))
+        ids, row = (np.repeat(np.concatenate(read(c, t)), n) for c, t in (("ids", np.int64), ("rows", np.uint32)))
+        order = np.argsort(label)
+        label = label[order]
+        first = np.flatnonzero(np.concatenate([[True], label[1:] != label[:-1]]))
+        own = ids[order]
+        hit = np.sort(order[own > np.repeat(np.minimum.reduceat(own, first), np.diff(first, append=len(own)))])
+        cut = np.searchsorted(hit, border)
+        none = pa.nulls(len(table), pa.binary())
+        return pa.table({"piece": table.column("piece"), "ids": none, "versions": none, "rows": W.packed(cut, row[hit]), "starts": W.packed(cut, starts[hit])})
+
+    def gather(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        """What all groups found in one piece, by document."""
+        about = table.filter(table.column("ids").is_valid())
+        ids, versions = (np.frombuffer(about.column(c)[0].as_buffer(), t) for c, t in (("ids", np.int64), ("versions", np.int32)))
+        row, starts = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column(c)]) for c in ("rows", "starts"))
+        order = np.argsort(row, kind="stable")
+        at, first = np.unique(row[order], return_index=True)
+        return pa.table({"id": pa.array(ids[at]), "version": pa.array(versions[at]), "starts": W.packed(np.append(first, len(row)), starts[order])})
+
+    dealt = rows.mapInArrow(deal, "part long, piece long, " + ", ".join(f"{c} binary" for c in binaries))
+    built = dealt.groupBy("part").applyInArrow(build, "piece long, ids binary, versions binary, rows binary, starts binary")
+    found = built.groupBy("piece").applyInArrow(gather, "id long, version int, starts binary")
     return found.groupBy("id", "version").agg(F.collect_list("starts").alias("starts"))
 
 
