@@ -21,8 +21,8 @@ from clicklens.llm import words as W
 from clicklens.llm.storage import stored
 from clicklens.session import run_dir
 
-BLOCK_TOKENS = 1_500_000
-PART_REQUESTS = 3_000_000
+BLOCK_TOKENS = 600_000
+PART_REQUESTS = 1_500_000
 CUTOFF = 5  # n-grams seen more often keep their count undiscounted
 END = np.uint64(1)  # fingerprint of the end of a text, which is also what precedes its first word
 REQUEST = "block string, part int, keys binary, high binary, first binary, second binary"
@@ -101,7 +101,7 @@ def coded_blocks(docs: DataFrame) -> DataFrame:
     out = docs.select("doc_id", "held_out", "text").mapInArrow(code, f"block string, n_tokens long, ids array<{kind}>, held array<boolean>, sizes binary, words binary, codes binary")
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "token-blocks")
     name = f"token_blocks_{uuid.uuid4().hex}"
-    out.write.bucketBy(max(8, int(spark.conf.get("spark.sql.shuffle.partitions"))), "block").option("path", path).saveAsTable(name)
+    out.write.option("compression", "zstd").bucketBy(max(8, int(spark.conf.get("spark.sql.shuffle.partitions"))), "block").option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
