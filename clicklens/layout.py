@@ -29,6 +29,7 @@ class Layout:
     key: str = "impression_id"
     version: str = "ingest_time"
     event_time: str = "event_time"
+    text_order: tuple[str, ...] | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -37,8 +38,8 @@ class Layout:
 
     @property
     def text_fields(self) -> tuple[str, ...]:
-        """Fields of one text line, in positional order: label, numerics, categories."""
-        return (self.label,) + self.numeric + self.categorical
+        """Fields of one text line by position: ``text_order``, or label, numerics, categories."""
+        return self.text_order or (self.label,) + self.numeric + self.categorical
 
     @classmethod
     def from_schema_table(cls, schema_df: DataFrame, **kwargs) -> "Layout":
@@ -48,12 +49,14 @@ class Layout:
         bounded; collecting it is safe.
         """
         rows = sorted(schema_df.select("position", "column_name", "role").collect())
+        roles = ("label", "numeric", "categorical")
         label = [r.column_name for r in rows if r.role == "label"]
         if len(label) != 1:
             raise ValueError(f"layout table must name exactly one label column, got {label}")
         numeric = tuple(r.column_name for r in rows if r.role == "numeric")
         categorical = tuple(r.column_name for r in rows if r.role == "categorical")
-        return cls(label=label[0], numeric=numeric, categorical=categorical, **kwargs)
+        order = tuple(r.column_name for r in rows if r.role in roles)
+        return cls(label=label[0], numeric=numeric, categorical=categorical, text_order=order, **kwargs)
 
 
 LOG_LAYOUT = Layout()

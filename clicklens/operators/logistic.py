@@ -28,7 +28,8 @@ def zero_filled(columns: Sequence[str]) -> list[Column]:
     return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns]
 
 
-def _checked_label(label: Column) -> Column:
+def checked_label(label: Column) -> Column:
+    """The label as it is; any value but 0 and 1 raises an error."""
     return F.when(label.isin(0, 1), label).otherwise(
         F.raise_error(F.concat(F.lit("label must be 0 or 1, got "), F.coalesce(label.cast("string"), F.lit("NULL"))))
     )
@@ -54,7 +55,7 @@ def log_loss(df: DataFrame, xs: Sequence[Column], label: str, weights: Sequence[
     The margin is ``z`` for label 1 and ``-z`` for label 0 (the -1/+1 reading
     of the labels); any other label raises an error.
     """
-    y = _checked_label(F.col(label))
+    y = checked_label(F.col(label))
     z = linear_score(xs, weights)
     m = F.when(y == 1, z).otherwise(-z)
     agg = F.avg(log1p_exp_neg(m)) if reduction == "mean" else F.sum(log1p_exp_neg(m))
@@ -79,7 +80,7 @@ def gradient_step(
     ``reg_param * sign(w_j)`` (with sign(0) = 0) for every weight but the bias.
     """
     check_penalty(penalty)
-    y = _checked_label(F.col(label)).cast("double")
+    y = checked_label(F.col(label)).cast("double")
     z = linear_score(xs, weights)
     resid = sigmoid(z) - y
     xprime = [F.lit(1.0)] + list(xs)

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 TREE_THRESHOLD = 256
 
 
-def collect_merged(partials: DataFrame, merge_batches: Callable[[Iterator], Iterator], schema: str) -> list:
+def collect_merged(
+    partials: DataFrame, merge_batches: Callable[[Iterator], Iterator], schema: str, partitions: int | None = None
+) -> list:
     """Collect ``partials`` after an extra executor-side merge when they are many."""
-    parts = partials.rdd.getNumPartitions()
+    parts = partitions or partials.rdd.getNumPartitions()
     if parts > TREE_THRESHOLD:
         groups = max(1, int(math.ceil(math.sqrt(parts))))
         partials = partials.repartition(groups).mapInArrow(merge_batches, schema)

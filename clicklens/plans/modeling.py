@@ -252,16 +252,20 @@ def train_history(
 
 
 def train_evaluate(spark: SparkSession, folder: str, out: str | None = None, seed: int = SPLIT_SEED) -> DataFrame:
-    """The main job on the raw text drops.
+    """The main job on the landed text drops of a folder; see ``train_text``."""
+    layout = Layout.from_schema_table(read_table(spark, folder, "log_schema"))
+    return train_text(read_table(spark, folder, "log_lines"), layout, out or run_dir(spark, "text-model"), seed)
+
+
+def train_text(lines: DataFrame, layout: Layout, out: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Train and evaluate on text lines, landed in a table or read with ``drops.read_text_files``.
 
     Parse and validate the latest copy of every delivered file (writing the
     typed rows and the quarantine), split the rows 80/20 by a seeded hash of
     (file, line), fit the preparation on train, train 500 ridge steps from
     seeded normal weights, and write the model, loss history and test metrics.
     """
-    out = out or run_dir(spark, "text-model")
-    lines = read_table(spark, folder, "log_lines")
-    layout = Layout.from_schema_table(read_table(spark, folder, "log_schema"))
+    spark = lines.sparkSession
     drops.ingest_lines(lines, layout).write.mode("overwrite").parquet(f"{out}/rows")
     drops.quarantine_lines(lines, layout).write.mode("overwrite").parquet(f"{out}/quarantine")
     rows = spark.read.parquet(f"{out}/rows")
@@ -304,6 +308,8 @@ def fit_logistic_converged(
         maxIter=2000, regParam=reg, elasticNetParam=alpha, tol=1e-12, standardization=False, fitIntercept=True
     )
     fitted = lr.fit(data)
+    if fitted.summary.totalIterations >= lr.getMaxIter():
+        raise RuntimeError(f"the solver did not converge within {lr.getMaxIter()} iterations")
     weights = [float(fitted.intercept), *[float(v) for v in fitted.coefficients.toArray()]]
     return model_frame(spark, state, weights)
 

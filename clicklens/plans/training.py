@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.operators.features import PreparedState
-from clicklens.operators.logistic import check_penalty
+from clicklens.operators.logistic import check_penalty, checked_label
+from clicklens.operators.partials import collect_merged
 
 PASS_SCHEMA = (
     "grad array<double>, train_loss double, train_n bigint, test_loss double, test_n bigint, "
@@ -85,13 +86,14 @@ def training_table(df: DataFrame, state: PreparedState, is_train: Column, label:
     vocabulary entry, or the "no entry" index).  Caching blocks instead of
     rows means every training pass moves a few large binary values per task
     from the cache to Python and views them as NumPy arrays without copying
-    field by field, like the instance blocks of MLlib's own solvers.
+    field by field, like the instance blocks of MLlib's own solvers.  A label
+    other than 0 or 1 is an error.
     """
     state.require_medians()
     nums, idx = state.compact_columns()
     flat = df.select(
         is_train.alias("is_train"),
-        label.cast("tinyint").alias("label"),
+        checked_label(label).cast("tinyint").alias("label"),
         *[x.cast("double").alias(f"n{k}") for k, x in enumerate(nums)],
         *[x.cast("int").alias(f"c{k}") for k, x in enumerate(idx)],
     )
@@ -267,12 +269,15 @@ def _sum_partials(batches):
     )
 
 
-def full_pass(table: DataFrame, state: PreparedState, w: np.ndarray, threshold: float = 0.5) -> dict:
-    """One job over the cached table at weights ``w``: summed gradient, losses and counts."""
-    from clicklens.operators.partials import collect_merged
+def full_pass(
+    table: DataFrame, state: PreparedState, w: np.ndarray, threshold: float = 0.5, partitions: int | None = None
+) -> dict:
+    """One job over the cached table at weights ``w``: summed gradient, losses and counts.
 
+    ``partitions``, if known, is the table's number of partitions; it saves planning each pass twice.
+    """
     partials = table.mapInArrow(_pass_function(state, w, threshold), PASS_SCHEMA)
-    rows = collect_merged(partials, _sum_partials, PASS_SCHEMA)
+    rows = collect_merged(partials, _sum_partials, PASS_SCHEMA, partitions)
     grad = np.zeros(len(w))
     out = {"train_loss": 0.0, "test_loss": 0.0, "train_n": 0, "test_n": 0, "tp": 0, "fn": 0, "fp": 0, "tn": 0}
     for r in rows:
@@ -331,7 +336,8 @@ def train(
     """
     config.validate()
     w = initial_weights(state.width, config.init, config.seed) if weights is None else np.asarray(weights, float)
-    stats = full_pass(table, state, w, config.threshold)
+    partitions = table.rdd.getNumPartitions()
+    stats = full_pass(table, state, w, config.threshold, partitions)
     n_train = stats["train_n"]
     if n_train == 0:
         raise ValueError("no train rows to fit on")
@@ -339,14 +345,8 @@ def train(
     for step in range(1, config.steps + 1):
         g = stats["grad"] / n_train + penalty_gradient(w, config.penalty, config.reg_param)
         w = w - config.learning_rate * g
-        stats = full_pass(table, state, w, config.threshold)
+        stats = full_pass(table, state, w, config.threshold, partitions)
         test_loss = stats["test_loss"] / stats["test_n"] if stats["test_n"] else None
         history.append((step, stats["train_loss"] / n_train, test_loss, [float(v) for v in w]))
     confusion = {k: int(stats[k]) for k in ("tp", "fn", "fp", "tn")}
     return TrainResult(w, history, confusion, n_train, stats["test_n"])
-
-
-def mean_loss(zs: np.ndarray, ys: np.ndarray) -> float:
-    """Mean logistic loss of scores ``zs`` for 0/1 labels ``ys`` (used in tests)."""
-    m = np.where(ys == 1, zs, -zs)
-    return float(np.mean(np.logaddexp(0.0, -m))) if len(zs) else math.nan

@@ -10,7 +10,9 @@ separates), so parsing runs as generated code next to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.expressions import strict_int
@@ -19,37 +21,33 @@ from clicklens.layout import LOG_LAYOUT, Layout
 DROP_KEYS = ("file_name", "delivered_at", "line_no")
 
 
-def read_text_files(spark, path: str) -> DataFrame:
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Delivered text files as drop rows ``(file_name, delivered_at, line_no, line)``.
 
-    Each file is read whole (one row per file) and split on line feeds, so
-    line numbers are exact whatever the file splitting; a delivered file's
-    size is bounded by the sender's shard size, not by the data.  The
-    delivery time is the file's modification time, and ``file_name`` is the
-    path below ``path``.  A final line feed does not start an extra line.
+    Large files are read in splits by many tasks.  A line's number is its place
+    in its split plus the lines of the file's earlier splits; those counts are
+    one row per split.  The delivery time is the file's modification time, and
+    ``file_name`` is the path below ``path``.  Lines end at line feeds only; a
+    final one does not start an extra line, and an empty file has no lines.
     """
-    root = path.rstrip("/") + "/"
-    files = (
+    root = re.escape(path.rstrip("/").split("://")[-1] + "/")
+    lines = (
         spark.read.option("recursiveFileLookup", "true")
-        .text(path, wholetext=True)
+        .text(path, lineSep="\n")
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            F.regexp_replace("_metadata.file_path", f"^.*?{root}", "").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("delivered_at"),
-            F.col("value"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("line"),
         )
     )
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    return files.select(
-        F.regexp_replace(F.col("file_path"), "^.*?" + _escape(root.split("://")[-1]), "").alias("file_name"),
-        "delivered_at",
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
-    ).select("file_name", "delivered_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
+    # The ids of a split's lines follow each other, as one task reads a split from start to end.
+    splits = lines.groupBy("file_name", "split_start").agg(F.min("row_id").alias("first_id"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    line_no = F.col("before") + F.col("row_id") - F.col("first_id") + 1
+    return lines.join(splits, ["file_name", "split_start"]).select("file_name", "delivered_at", line_no.alias("line_no"), "line")
 
 
 def clean_line(line: Column) -> Column:
@@ -76,10 +74,9 @@ def scan_positional(lines: DataFrame, n_fields: int = 40, names: list[str] | Non
 
 def cast_numeric(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:
     """Label and integer fields of every stored line as INT (NULL when not a 32-bit integer)."""
-    names = [layout.label, *layout.numeric]
     parts = line_pieces(F.col("line"))
     return lines.select(
-        *DROP_KEYS, *[strict_int(F.try_element_at(parts, F.lit(k + 1))).alias(n) for k, n in enumerate(names)]
+        *DROP_KEYS, *[strict_int(F.try_element_at(parts, F.lit(layout.text_fields.index(n) + 1))).alias(n) for n in (layout.label, *layout.numeric)]
     )
 
 
@@ -112,19 +109,19 @@ SKIPPED = "skipped"
 def parse_lines(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:
     """Parse every stored line: ``reason`` is NULL when valid, else why not.
 
-    'skipped' marks empty lines and header lines (first field exactly the
-    label name); 'field_count' a line with other than
-    ``len(layout.text_fields)`` fields; 'label' a first field that, trimmed, is
-    not exactly '0' or '1'.  Typed fields follow the line's pieces.
+    'skipped' marks empty lines and header lines (the first field holds its own
+    name); 'field_count' a line with other than ``len(layout.text_fields)``
+    fields; 'label' a label that, trimmed, is not exactly '0' or '1'.  Typed fields follow the line's pieces.
     """
     n = len(layout.text_fields)
     parts = line_pieces(F.col("line"))
     first = F.try_element_at(parts, F.lit(1))
+    label = F.try_element_at(parts, F.lit(layout.text_fields.index(layout.label) + 1))
     reason = (
         F.when(clean_line(F.col("line")) == F.lit(""), F.lit(SKIPPED))
-        .when(first == F.lit(layout.label), F.lit(SKIPPED))
+        .when(first == F.lit(layout.text_fields[0]), F.lit(SKIPPED))
         .when(F.size(parts) != n, F.lit("field_count"))
-        .when(~F.trim(first).isin("0", "1"), F.lit("label"))
+        .when(~F.trim(label).isin("0", "1"), F.lit("label"))
     )
     typed = []
     for k, name in enumerate(layout.text_fields):

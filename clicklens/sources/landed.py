@@ -2,9 +2,10 @@
 
 A landed table can hold exact repeats (equal key and landing time) and later
 versions of an impression (a late click lands again with a new label).  Both
-reductions below are hash aggregates keyed by the impression id: the partial
-(map-side) step collapses each key inside every task before the shuffle, so a
-key held by a large share of the rows never lands whole in one task.
+reductions below are aggregates keyed by the impression id.  They hold whole
+rows, so Spark sorts by the id before and after the shuffle; the partial
+(map-side) step still collapses each key inside every task first, so a key held
+by a large share of the rows never lands whole in one task.
 """
 
 from __future__ import annotations

@@ -135,6 +135,31 @@ def test_read_text_files(spark, tmp_path):
     assert sorted((r.Label, r.I0, r.C0) for r in typed) == [(0, None, "y"), (1, 2, "z"), (1, 7, "x")]
 
 
+def test_text_in_splits_gives_the_same_rows(spark, tmp_path):
+    # Made-up lines of changing length, some empty, over files of many and of no bytes.
+    texts = {f"{k}.tsv": "\n".join("é" * (i * k % 37) + f"\t{i}" if i % 5 else "" for i in range(400 * k)) for k in range(3)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+        rows = drops.read_text_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = [(name, i, line) for name, text in texts.items() if text for i, line in enumerate(text.split("\n"), 1)]
+    assert sorted((r.file_name, r.line_no, r.line) for r in rows) == sorted(want)
+
+
+def test_layout_keeps_the_order_of_the_text(spark):
+    rows = [(0, "C0", "categorical"), (1, "Label", "label"), (2, "I0", "numeric")]
+    layout = type(LAYOUT).from_schema_table(spark.createDataFrame(rows, "position int, column_name string, role string"))
+    # Made-up lines: a header, a good line and one with a wrong label.
+    lines = spark.createDataFrame([("f", 1, i, t) for i, t in enumerate(["C0\tLabel\tI0", "x\t1\t7", "1\tx\t7"])], "file_name string, delivered_at int, line_no int, line string")
+    assert [(r.C0, r.Label, r.I0) for r in drops.ingest_lines(lines, layout).collect()] == [("x", 1, 7)]
+    assert [r.reason for r in drops.quarantine_lines(lines, layout).collect()] == ["label"]
+    assert [(r.Label, r.I0) for r in drops.cast_numeric(lines, layout).orderBy("line_no").collect()] == [(None, None), (1, 7), (None, 7)]
+
+
 def test_partitioned_merges_are_idempotent(spark, sf001, tmp_path):
     from clicklens.plans import landing
 

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.functions.expressions import split_of
+from clicklens.layout import LOG_LAYOUT
 from clicklens.operators import logistic
 from clicklens.operators.features import fit_preparation
 from clicklens.plans import modeling
 from clicklens.plans.training import TrainConfig, cache_table, full_pass, train, training_table
+from clicklens.sources import drops
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +49,43 @@ def test_packed_pass_equals_dense_gradient(prepared):
     assert packed == pytest.approx(dense_gradient(log, is_train, state, w), abs=1e-9)
 
 
+@pytest.mark.parametrize("top_n", [5, 10])
+def test_packed_pass_with_many_indicators(spark, tiny, top_n):
+    log = spark.read.parquet(f"{tiny}/click_log.parquet")
+    is_train = split_of(F.col("impression_id")) == F.lit("train")
+    state = fit_preparation(log.filter(is_train), top_n=top_n)
+    w = np.random.default_rng(top_n).normal(scale=0.1, size=state.width + 1)
+    stats = full_pass(training_table(log, state, is_train, F.col("Label")), state, w)
+    rows = log.filter(is_train).select("Label", state.scaled_features().alias("x")).toPandas()
+    x = np.column_stack([np.ones(len(rows)), np.stack(rows.x)])
+    dense = x.T @ (1 / (1 + np.exp(-x @ w)) - rows.Label)
+    assert stats["grad"] == pytest.approx(dense, abs=1e-7)
+
+
+def test_other_labels_are_an_error(spark, prepared):
+    log, is_train, state, _ = prepared
+    bad = log.limit(5).withColumn("Label", F.lit(2))
+    with pytest.raises(Exception, match="label must be 0 or 1"):
+        training_table(bad, state, is_train, F.col("Label")).collect()
+
+
+def test_scaled_train_features_are_standard(prepared):
+    log, is_train, state, _ = prepared
+    rows = np.stack(log.filter(is_train).select(state.scaled_features().alias("x")).toPandas().x)
+    deviation = rows.std(axis=0)
+    assert np.allclose(rows.mean(axis=0), 0.0, atol=1e-9)
+    assert np.allclose(deviation[deviation > 0], 1.0, atol=1e-9)
+
+
+def test_training_from_text_files(spark, tiny, tmp_path):
+    log = spark.read.parquet(f"{tiny}/click_log.parquet")
+    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in LOG_LAYOUT.text_fields])
+    log.select(line).write.text(str(tmp_path / "text"))
+    row = modeling.train_text(drops.read_text_files(spark, str(tmp_path / "text")), LOG_LAYOUT, str(tmp_path / "model")).collect()[0]
+    assert row.tp + row.fn + row.fp + row.tn == row.test_rows > 0
+    assert row.accuracy == pytest.approx((row.tp + row.tn) / row.test_rows)
+
+
 def test_history_laws(prepared):
     _, _, state, table = prepared
     result = train(table, state, TrainConfig(steps=8, learning_rate=0.1))
