@@ -7,7 +7,6 @@ as a table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,79 +131,74 @@ def profile_job(spark: SparkSession, folder: str, out: str | None = None, layout
 
     Sections: row and label counts per split, column types, describe, medians,
     top values and counts, distinct and missing counts, complete-case label
-    summary, histograms and correlations.  The train rows and one shared
-    value-count table (serving top values, top counts and distinct counts)
-    are persisted for the run and released at the end; the histogram reuses
-    the described min and max.  Returns every number in one long
-    table ``(section, column_name, item, value)`` read back from the written
-    sections.
+    summary, histograms and correlations.  Each section scans only the columns
+    it needs, so no copy of the log is kept.  One value-count table, written
+    beside the profile, serves top values, top counts and distinct counts; the
+    histogram reuses the described min and max.  Returns every number in one
+    long table ``(section, column_name, item, value)`` read back from the
+    written sections.
     """
     out = out or run_dir(spark, "profile")
     log = click_log(spark, folder)
-    train = split.train_rows(log, layout).persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [train]
-    try:
-        numeric_label = [*layout.numeric, layout.label]
-        # One scan of the log: rows per (split, label); the per-split totals follow from it.
-        labels = split.label_distribution(log, layout).collect()
-        totals = {"train": 0, "test": 0}
-        for r in labels:
-            totals[r.split] += r.rows
-        sections: dict[str, DataFrame] = {
-            "row_counts": spark.createDataFrame(
-                [(None, k, float(v)) for k, v in totals.items()], "column_name string, item string, value double"
-            ),
-            "label_distribution": spark.createDataFrame(
-                [(r.split, str(r[layout.label]), float(r.rows)) for r in labels],
-                "column_name string, item string, value double",
-            ),
-            "column_types": profile.column_types(log).select(
-                "column_name", F.col("data_type").alias("item"), F.col("position").cast("double").alias("value")
-            ),
-        }
-        desc_rows = profile.describe_numeric(train, numeric_label).collect()
-        desc = spark.createDataFrame(desc_rows, "column_name string, n bigint, mean double, stddev double, min double, max double")
-        sections["describe"] = desc.unpivot(["column_name"], ["n", "mean", "stddev", "min", "max"], "item", "value") \
-            .select("column_name", "item", F.col("value").cast("double").alias("value"))
-        sections["median"] = profile.median_numeric(train, layout.numeric).select(
-            "column_name", F.lit("median").alias("item"), F.col("median").alias("value")
-        )
-        # One value-count shuffle serves the top values, the top counts and the distinct counts.
-        value_counts = counts.value_counts(train, layout.features).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(value_counts)
-        top20 = counts.rank_values(value_counts.filter(F.col("column_name").isin(*layout.numeric[:11])), 20)
-        sections["top_values"] = top20.select(
-            "column_name", F.concat_ws(":", F.col("rank").cast("string"), F.coalesce("value", F.lit("NULL"))).alias("item"),
-            F.col("n").cast("double").alias("value"),
-        )
-        sections["top_counts"] = counts.rank_values(value_counts, 3).select(
-            "column_name", F.col("rank").cast("string").alias("item"), F.col("n").cast("double").alias("value")
-        )
-        sections["distinct"] = (
-            value_counts.filter(F.col("value").isNotNull())
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).cast("double").alias("value"))
-            .select("column_name", F.lit("distinct").alias("item"), "value")
-        )
-        sections["missing"] = profile.missing_counts(train, [layout.label, *layout.features]).select(
-            "column_name", F.lit("missing").alias("item"), F.col("missing").cast("double").alias("value")
-        )
-        sections["complete_case"] = profile.summarize(profile.drop_incomplete(train), layout.label).unpivot(
-            [], ["n", "mean", "stddev", "min", "max"], "item", "value"
-        ).select(F.lit(layout.label).alias("column_name"), "item", F.col("value").cast("double").alias("value"))
-        bounds = {r.column_name: (r.min, r.max) for r in desc_rows}
-        sections["histogram"] = profile.histogram(train, numeric_label, 15, bounds).select(
-            "column_name", F.col("bin").cast("string").alias("item"), F.col("n").cast("double").alias("value")
-        )
-        sections["correlation"] = profile.correlation_matrix(train, [layout.label, *layout.numeric]).select(
-            "col_a", "col_b", "r"
-        ).select(F.col("col_a").alias("column_name"), F.col("col_b").alias("item"), F.col("r").alias("value"))
-        profile_table = None
-        for name, frame in sections.items():
-            part = frame.select(F.lit(name).alias("section"), "column_name", "item", F.col("value").cast("double"))
-            profile_table = part if profile_table is None else profile_table.unionByName(part)
-        profile_table.repartition(1).write.mode("overwrite").partitionBy("section").parquet(out)
-    finally:
-        for frame in cached:
-            frame.unpersist()
+    train = split.train_rows(log, layout)
+    numeric_label = [*layout.numeric, layout.label]
+    # One scan of the log: rows per (split, label); the per-split totals follow from it.
+    labels = split.label_distribution(log, layout).collect()
+    totals = {"train": 0, "test": 0}
+    for r in labels:
+        totals[r.split] += r.rows
+    sections: dict[str, DataFrame] = {
+        "row_counts": spark.createDataFrame(
+            [(None, k, float(v)) for k, v in totals.items()], "column_name string, item string, value double"
+        ),
+        "label_distribution": spark.createDataFrame(
+            [(r.split, str(r[layout.label]), float(r.rows)) for r in labels],
+            "column_name string, item string, value double",
+        ),
+        "column_types": profile.column_types(log).select(
+            "column_name", F.col("data_type").alias("item"), F.col("position").cast("double").alias("value")
+        ),
+    }
+    desc_rows = profile.describe_numeric(train, numeric_label).collect()
+    desc = spark.createDataFrame(desc_rows, "column_name string, n bigint, mean double, stddev double, min double, max double")
+    sections["describe"] = desc.unpivot(["column_name"], ["n", "mean", "stddev", "min", "max"], "item", "value") \
+        .select("column_name", "item", F.col("value").cast("double").alias("value"))
+    sections["median"] = profile.median_numeric(train, layout.numeric).select(
+        "column_name", F.lit("median").alias("item"), F.col("median").alias("value")
+    )
+    # One value-count shuffle serves the top values, the top counts and the distinct counts.
+    counts.value_counts(train, layout.features).write.mode("overwrite").parquet(f"{out}-value-counts")
+    value_counts = spark.read.parquet(f"{out}-value-counts")
+    top20 = counts.rank_values(value_counts.filter(F.col("column_name").isin(*layout.numeric[:11])), 20)
+    sections["top_values"] = top20.select(
+        "column_name", F.concat_ws(":", F.col("rank").cast("string"), F.coalesce("value", F.lit("NULL"))).alias("item"),
+        F.col("n").cast("double").alias("value"),
+    )
+    sections["top_counts"] = counts.rank_values(value_counts, 3).select(
+        "column_name", F.col("rank").cast("string").alias("item"), F.col("n").cast("double").alias("value")
+    )
+    sections["distinct"] = (
+        value_counts.filter(F.col("value").isNotNull())
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).cast("double").alias("value"))
+        .select("column_name", F.lit("distinct").alias("item"), "value")
+    )
+    sections["missing"] = profile.missing_counts(train, [layout.label, *layout.features]).select(
+        "column_name", F.lit("missing").alias("item"), F.col("missing").cast("double").alias("value")
+    )
+    sections["complete_case"] = profile.summarize(profile.drop_incomplete(train), layout.label).unpivot(
+        [], ["n", "mean", "stddev", "min", "max"], "item", "value"
+    ).select(F.lit(layout.label).alias("column_name"), "item", F.col("value").cast("double").alias("value"))
+    bounds = {r.column_name: (r.min, r.max) for r in desc_rows}
+    sections["histogram"] = profile.histogram(train, numeric_label, 15, bounds).select(
+        "column_name", F.col("bin").cast("string").alias("item"), F.col("n").cast("double").alias("value")
+    )
+    sections["correlation"] = profile.correlation_matrix(train, [layout.label, *layout.numeric]).select(
+        "col_a", "col_b", "r"
+    ).select(F.col("col_a").alias("column_name"), F.col("col_b").alias("item"), F.col("r").alias("value"))
+    profile_table = None
+    for name, frame in sections.items():
+        part = frame.select(F.lit(name).alias("section"), "column_name", "item", F.col("value").cast("double"))
+        profile_table = part if profile_table is None else profile_table.unionByName(part)
+    profile_table.repartition(1).write.mode("overwrite").partitionBy("section").parquet(out)
     return spark.read.parquet(out).select("section", "column_name", "item", "value")
