@@ -96,8 +96,12 @@ def identify(rows: DataFrame, model: LetterModel, text: Column, declared: Column
         p /= p.sum(1, keepdims=True)
         return pa.ListArray.from_arrays(pa.array(np.arange(0, len(p) * n + 1, n), pa.int32()), pa.array(p.ravel()))
 
-    rows = rows.drop("language", "probability")
-    seen = rows.withColumn("_host", F.coalesce(host, F.lit(""))).withColumn("_letters", F.coalesce(text.rlike(r"\p{L}"), F.lit(False))).withColumn("_p", belief(text, declared, suffix))
+    seen = rows.select(
+        F.struct("*").alias("_row"),
+        F.coalesce(host, F.lit("")).alias("_host"),
+        F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_letters"),
+        belief(text, declared, suffix).alias("_p"),
+    )
     sums = lambda: (F.sum(F.get("_p", F.lit(k))).alias(f"_{k}") for k in range(n))
     add = lambda: (F.sum(f"_{k}").alias(f"_{k}") for k in range(n))
     total = lambda: F.array(*(F.col(f"_{k}") for k in range(n)))
@@ -113,7 +117,9 @@ def identify(rows: DataFrame, model: LetterModel, text: Column, declared: Column
     best = F.array_max("_post")
     found = found.withColumn("probability", best / F.aggregate("_post", F.lit(0.0), lambda s, y: s + y))
     name = F.get(F.array(*map(F.lit, languages)), (F.array_position("_post", best) - 1).cast("int"))
-    return found.withColumn("language", F.when(F.col("_letters") & (F.col("probability") >= least), name)).select(*rows.columns, "language", "probability")
+    found = found.withColumn("language", F.when(F.col("_letters") & (F.col("probability") >= least), name))
+    kept = (F.col("_row").getField(c).alias(c) for c in rows.drop("language", "probability").columns)
+    return found.select(*kept, "language", "probability")
 
 
 def identify_pages(pages: DataFrame, model: LetterModel) -> DataFrame:
@@ -127,7 +133,10 @@ def identify_pages(pages: DataFrame, model: LetterModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` whose language can be told, with ``lang`` set to it; the source takes the place of the host."""
-    none = F.lit(None).cast("string")
-    found = identify(docs, fit_letters(docs), F.col("text"), F.col("lang"), none, F.col("source"))
-    return found.filter("language is not null").withColumn("lang", F.col("language")).select(*docs.columns)
+    """``docs`` whose language can be told, with ``lang`` set to it; the source takes the place of the host.
+
+    All other columns stay as they are, whatever their names.
+    """
+    rows, none = docs.select(F.struct("*").alias("doc")), F.lit(None).cast("string")
+    found = identify(rows, fit_letters(docs), F.col("doc.text"), F.col("doc.lang"), none, F.col("doc.source"))
+    return found.filter("language is not null").select(F.col("doc").withField("lang", F.col("language")).alias("doc")).select("doc.*")

@@ -90,6 +90,6 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     plan = mix(stored(word_sizes(docs), "mix-sizes"), weights, share, repeats)
     plan = plan.groupBy("doc_id", "size").agg(F.max("times").alias("times")).filter("times > 0").select(F.struct("doc_id", "size").alias("_key"), "times")
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.struct("doc_id", size.alias("size")).alias("_row_key"))
+    rows = docs.select(F.struct("*").alias("_row"), F.struct("doc_id", size.alias("size")).alias("_row_key"))
     taken = rows.join(plan, F.col("_row_key").eqNullSafe(F.col("_key")))
     return taken.select("_row", F.explode(F.sequence(F.lit(1), "times"))).select("_row.*")

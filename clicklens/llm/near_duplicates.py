@@ -109,6 +109,9 @@ def connected(edges: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8, shingle_words: int = 5, bands: int = 25, rows_per_band: int = 5) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``class_id``, the smallest id of the document's class, one row per document.
 
+    ``class_text`` is the hash of the text that stands for the class: that of
+    the document with the smallest id.
+
     A pair with similarity 0.8 shares a band with probability above 0.9999.
     Texts whose whole signatures agree are one node without a further check:
     at a similarity of 0.8 that happens once in 10**12 pairs.
@@ -119,22 +122,31 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, shingle_words: i
     gives an empty result; other columns are ignored.
     """
     signed = stored(signed_texts(docs, shingle_words, bands, rows_per_band), "near-signatures")
-    nodes = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("text_hash", "bands"), "text_hash").alias("s")).select("node", "first_id", "s.text_hash", "s.bands")
+    nodes = signed.filter("node is not null").groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"), F.first("bands").alias("bands"))
+    nodes = nodes.select("node", "first", "first.text_hash", "bands")
     nodes = stored(nodes, "near-nodes")
     pairs = stored(candidate_pairs(nodes), "near-pairs")
     roots = connected(verified(pairs, nodes, docs, shingle_words, least))
-    placed = nodes.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
-    classes = placed.join(placed.groupBy("root").agg(F.min("first_id").alias("class_id")), "root").select("node", "class_id")
-    return signed.join(classes, "node", "left").select("doc_id", "text_hash", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.col("node").isNotNull().alias("has_words"))
+    placed = nodes.join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
+    classes = placed.join(placed.groupBy("root").agg(F.min("first").alias("c")), "root").select("node", F.col("c.doc_id").alias("class_id"), F.col("c.text_hash").alias("class_text"))
+    alone = F.col("node").isNull()
+    return signed.join(classes, "node", "left").select(
+        "doc_id",
+        "text_hash",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(alone, F.col("text_hash")).otherwise(F.col("class_text")).alias("class_text"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``docs`` with one document of each class, the one with the smallest id; all columns stay as they are.
 
-    Rows that repeat an id are one document, so the first of them stays.
+    Different texts that share an id, or have none, are documents of their own.
+    Rows that repeat both id and text are one document, and one of them stays.
     """
-    classes = near_duplicate_classes(docs, least)
-    gone = classes.filter("has_words and not (doc_id <=> class_id)").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    kept = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & F.xxhash64("text").eqNullSafe(F.col("_hash")), "left_anti")
-    repeated = classes.filter("has_words").groupBy("doc_id").count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    classes = stored(near_duplicate_classes(docs, least), "near-classes")
+    gone = classes.filter("not (doc_id <=> class_id and text_hash = class_text)").select("doc_id", "text_hash").distinct()
+    same = F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.xxhash64("d.text") == F.col("g.text_hash"))
+    kept = docs.alias("d").join(gone.alias("g"), same, "left_anti")
+    repeated = classes.groupBy("doc_id", "text_hash").count().filter("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -201,9 +201,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without those that hold a passage of ``benchmark``; all columns stay as they are.
 
-    Rows are matched by ``doc_id``, NULL included, so every row of an id goes
-    if one of them is contaminated.
+    Texts are indexed by their hash, so other texts with the same id, or
+    without one, stay.
     """
-    index = build_index(docs)
+    index = build_index(docs.select(F.xxhash64("text").alias("text_hash"), "text"), "text_hash")
     bad = find_phrases(index, benchmark, window=window).select("doc_id").distinct()
-    return docs.alias("d").join(bad.alias("b"), F.col("d.doc_id").eqNullSafe(F.col("b.doc_id")), "left_anti")
+    return docs.alias("d").join(bad.alias("b"), F.xxhash64("d.text") == F.col("b.doc_id"), "left_anti")

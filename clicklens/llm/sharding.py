@@ -56,6 +56,13 @@ def assign_shards(docs: DataFrame, shards: int = 8, size: str = "size", text_has
     return out.withColumn("slot", F.col("slot") - 1).drop("_turn")
 
 
+def sharded_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``; all other columns stay as they are, whatever their names."""
+    docs = docs.drop("shard", "slot")
+    rows = with_size_and_hash(docs.select(F.struct("*").alias("doc"), "doc_id", "text")).drop("text")
+    return assign_shards(rows, shards).select("doc.*", "shard", "slot")
+
+
 def with_size_and_hash(docs: DataFrame) -> DataFrame:
     """Add ``size`` (UTF-8 bytes of the text plus 1) and ``text_hash``; NULL reads as an empty text."""
     text = F.coalesce("text", F.lit(""))

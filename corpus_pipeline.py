@@ -8,7 +8,7 @@ from clicklens.llm.languages import keep_identified
 from clicklens.llm.mixing import mixed_documents
 from clicklens.llm.near_duplicates import drop_near_duplicates
 from clicklens.llm.phrases import drop_contaminated
-from clicklens.llm.sharding import assign_shards, with_size_and_hash
+from clicklens.llm.sharding import sharded_documents
 from clicklens.llm.storage import stored
 from clicklens.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give every document its ``shard`` and ``slot``."""
-    return assign_shards(with_size_and_hash(docs)).drop("size", "text_hash")
+    return sharded_documents(docs)
 
 
 STAGES = [
