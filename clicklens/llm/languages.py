@@ -96,8 +96,9 @@ def identify(rows: DataFrame, model: LetterModel, text: Column, declared: Column
         p /= p.sum(1, keepdims=True)
         return pa.ListArray.from_arrays(pa.array(np.arange(0, len(p) * n + 1, n), pa.int32()), pa.array(p.ravel()))
 
+    names = rows.drop("language", "probability").columns
     seen = rows.select(
-        F.struct("*").alias("_row"),
+        *(F.col("`" + c.replace("`", "``") + "`").alias(f"c{i}") for i, c in enumerate(names)),
         F.coalesce(host, F.lit("")).alias("_host"),
         F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_letters"),
         belief(text, declared, suffix).alias("_p"),
@@ -118,8 +119,7 @@ def identify(rows: DataFrame, model: LetterModel, text: Column, declared: Column
     found = found.withColumn("probability", best / F.aggregate("_post", F.lit(0.0), lambda s, y: s + y))
     name = F.get(F.array(*map(F.lit, languages)), (F.array_position("_post", best) - 1).cast("int"))
     found = found.withColumn("language", F.when(F.col("_letters") & (F.col("probability") >= least), name))
-    kept = (F.col("_row").getField(c).alias(c) for c in rows.drop("language", "probability").columns)
-    return found.select(*kept, "language", "probability")
+    return found.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(names)), "language", "probability")
 
 
 def identify_pages(pages: DataFrame, model: LetterModel) -> DataFrame:

@@ -35,3 +35,10 @@ def test_rejected_documents_go(spark, sf001):
     odd = docs.limit(1).select(F.lit(-1).cast("long").alias("doc_id"), F.lit("123 --").alias("text"), *docs.columns[2:])
     kept = keep_identified(docs.select("doc_id", "text", *docs.columns[2:]).union(odd))
     assert kept.filter("doc_id = -1").count() == 0 and kept.count() > 0.99 * docs.count()
+
+
+def test_further_columns_of_pages_stay(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").selectExpr("*", "url as _host", "url as c0", "url as `a.b`", "1 as language")
+    out = identify_pages(pages, fit_letters(spark.read.parquet(f"{sf001}/documents.parquet")))
+    assert out.columns == [*pages.columns[:-1], "language", "probability"]
+    assert out.filter("_host = url and c0 = url and `a.b` = url").count() == pages.count()
