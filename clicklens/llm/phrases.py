@@ -202,8 +202,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     """``docs`` without those that hold a passage of ``benchmark``; all columns stay as they are.
 
     Texts are indexed by their hash, so other texts with the same id, or
-    without one, stay.
+    without one, stay.  The hashes found are stored: Spark then knows their size
+    and moves the texts only where the hashes are too many to broadcast.
     """
     index = build_index(docs.select(F.xxhash64("text").alias("text_hash"), "text"), "text_hash")
-    bad = find_phrases(index, benchmark, window=window).select("doc_id").distinct()
+    bad = stored(find_phrases(index, benchmark, window=window).select("doc_id").distinct(), "contaminated")
     return docs.alias("d").join(bad.alias("b"), F.xxhash64("d.text") == F.col("b.doc_id"), "left_anti")
