@@ -146,6 +146,7 @@ def drop_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     classes = stored(near_duplicate_classes(docs, least), "near-classes")
     gone = classes.filter("not (doc_id <=> class_id and text_hash = class_text)").select("doc_id", "text_hash").distinct()
+    gone = stored(gone, "near-gone")  # of known size, so the texts move only where it is too large to broadcast
     same = F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.xxhash64("d.text") == F.col("g.text_hash"))
     kept = docs.alias("d").join(gone.alias("g"), same, "left_anti")
     repeated = classes.groupBy("doc_id", "text_hash").count().filter("count > 1")
