@@ -25,7 +25,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates of every document, and whether it is the one that stays."""
     found = near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
-    return found.select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_hash") == F.col("class_text"))
+    return found.select("doc_id", "class_id", kept.alias("kept"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
