@@ -1,10 +1,12 @@
 """Classes of documents whose word 5-shingles overlap, by BagMinHash signatures, banding and exact checks.
 
 Texts are nodes, known by their signature, so copies are one node however many
-there are.  Nodes that share a band meet in a bucket.  There each is compared
-with one other only: the member whose buckets are fullest, which in a family of
-edited copies is the text nearest to the original.  Pairs therefore grow with
-the documents, never with the square of a bucket.
+there are.  Nodes that share a band meet in a bucket.  There each is first
+compared with one other only: the member whose buckets are fullest, which in a
+family of edited copies is the text nearest to the original.  That joins most
+of a family.  Nodes that met the same leader and are still in different classes
+are then compared with each other, in blocks, so no link between texts of a
+bucket is lost.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ from clicklens.llm import bagminhash as B
 from clicklens.llm import words as W
 from clicklens.llm.storage import stored
 
+BLOCK_SHINGLES = 1_000_000  # texts are compared in blocks of about this many shingles a side (4 MB)
+TEXT_SHINGLES = 1_000  # what a text counts in a block besides its own, so a block holds at most about 1,000 texts
+SLICE = 4096  # shingles that are held as a dense matrix at a time
+
 
 def signed_texts(docs: DataFrame, shingle_words: int, bands: int, rows_per_band: int) -> DataFrame:
     """``doc_id``, ``text_hash``, ``node`` (digest of the signature) and ``bands``; NULL for texts without words."""
@@ -48,8 +54,8 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return placed.join(leaders, "bucket").filter("node != leader").select("node", "leader").distinct()
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int, least: float) -> DataFrame:
-    """Those pairs whose shingle multisets overlap by ``least`` or more: sum of minima over sum of maxima."""
+def shingle_bags(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``node``, ``size`` and ``bag`` (sorted fingerprints, one per shingle and repeat) of all nodes in ``pairs``."""
     needed = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct().join(nodes.select("node", "text_hash"), "node")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,11 +68,15 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words:
                 row = np.repeat(row, count)
                 order = np.lexsort((each, row))
                 cut = np.searchsorted(row[order], np.arange(p.last_row - p.first_row + 1))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(p.first_row, p.last_row - p.first_row), W.packed(cut, each[order])], ["node", "bag"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(p.first_row, p.last_row - p.first_row), pa.array(np.diff(cut)), W.packed(cut, each[order])], ["node", "size", "bag"])
 
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(needed, "text_hash").select("node", "text")
-    bags = texts.mapInArrow(expand, "node long, bag binary").groupBy("node").agg(F.first("bag").alias("bag"))
-    bags = stored(bags, "near-bags")
+    bags = texts.mapInArrow(expand, "node long, size long, bag binary").groupBy("node").agg(F.first(F.struct("size", "bag")).alias("b"))
+    return stored(bags.select("node", "b.size", "b.bag"), "near-bags")
+
+
+def verified(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Those pairs whose shingle multisets overlap by ``least`` or more: sum of minima over sum of maxima."""
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,10 +90,78 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words:
                 good.append(both >= least * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["node", "leader"]).filter(pa.array(good, pa.bool_()))
 
+    bags = bags.select("node", "bag")
     with_bags = pairs.join(bags, "node").join(bags.select(F.col("node").alias("leader"), F.col("bag").alias("leader_bag")), "leader")
     return with_bags.select("node", "leader", "bag", "leader_bag").mapInArrow(overlap, "node long, leader long")
 
 
+def _overlaps(bags: list[np.ndarray], some: np.ndarray) -> np.ndarray:
+    """Number of shingles that each of the bags numbered ``some`` shares with every bag."""
+    row = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
+    _, code, count = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+    shared = count > 1  # a shingle that stands once only adds to no overlap between two texts
+    keep = shared[code]
+    row, code = row[keep], (np.cumsum(shared) - 1)[code[keep]]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    out = np.zeros((len(some), len(bags)))
+    for start in range(0, int(shared.sum()), SLICE):
+        a, b = np.searchsorted(code, [start, start + SLICE])
+        has = np.zeros((len(bags), min(SLICE, int(code[-1]) + 1 - start)), np.float32)
+        has[row[a:b], code[a:b] - start] = 1
+        out += has[some] @ has.T
+    return out
+
+
+def _joined(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Smallest member of the component of each of ``n`` items under the links ``a``-``b``."""
+    least = np.arange(n)
+    while True:
+        old = least.copy()
+        low = np.minimum(least[a], least[b])
+        np.minimum.at(least, a, low)
+        np.minimum.at(least, b, low)
+        least = least[least]
+        if (least == old).all():
+            return least
+
+
+def links_between_classes(pairs: DataFrame, roots: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Links that ``pairs`` lacks: roots of classes with similar texts that met the same leader.
+
+    Texts that share a bucket have met its leader.  Of the texts that met one,
+    those outside the largest class are compared with all.  Both sides are dealt
+    to blocks of bounded size, and a block returns fewer links than it has texts.
+    """
+    met = pairs.join(roots, "node", "left").select("node", "leader", F.coalesce("root", "node").alias("root"))
+    sizes = met.join(bags.select("node", "size"), "node").groupBy("leader", "root").agg(F.sum(F.col("size") + TEXT_SHINGLES).alias("n"))
+    sizes = sizes.groupBy("leader").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).filter("n > main.n")
+    blocks = lambda n: F.ceil(n / BLOCK_SHINGLES).cast("int")
+    sizes = stored(sizes.select("leader", F.col("main.root").alias("main"), blocks(F.col("n") - F.col("main.n")).alias("rows"), blocks(F.col("n")).alias("columns")), "near-open")
+    place = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    block = lambda i, j, left: F.struct(i.alias("i"), j.alias("j"), F.lit(left).alias("left"))
+    each = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    right = F.transform(each("rows"), lambda i: block(i, place("columns"), False))
+    left = F.transform(each("columns"), lambda j: block(place("rows"), j, True))
+    dealt = met.join(sizes, "leader").select("leader", "node", "root", F.explode(F.when(F.col("root") == F.col("main"), right).otherwise(F.concat(right, left))).alias("at"))
+
+    def link(table: pa.Table) -> pa.Table:
+        node, left = table.column("node").to_numpy(), table.column("left").to_numpy()
+        some, (node, at) = np.unique(node[left]), np.unique(node, return_index=True)
+        some = np.searchsorted(node, some)
+        bags = [np.frombuffer(b.as_buffer(), np.uint32) for b in table.column("bag").take(pa.array(at))]
+        size = np.array([len(b) for b in bags])
+        roots, root = np.unique(table.column("root").to_numpy()[at], return_inverse=True)
+        both = _overlaps(bags, some)
+        a, b = np.nonzero((both >= least * (size[some, None] + size - both)) & (root[some, None] != root))
+        joined = _joined(root[some[a]], root[b], len(roots))
+        new = np.flatnonzero(joined != np.arange(len(roots)))
+        return pa.table({"node": roots[new], "leader": roots[joined[new]]})
+
+    rows = dealt.select("leader", "node", "root", "at.*").join(bags.select("node", "bag"), "node")
+    return rows.groupBy("leader", "i", "j").applyInArrow(link, "node long, leader long")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for all nodes with an edge.
 
@@ -126,7 +204,10 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, shingle_words: i
     nodes = nodes.select("node", "first", "first.text_hash", "bands")
     nodes = stored(nodes, "near-nodes")
     pairs = stored(candidate_pairs(nodes), "near-pairs")
-    roots = connected(verified(pairs, nodes, docs, shingle_words, least))
+    bags = shingle_bags(pairs, nodes, docs, shingle_words)
+    roots = connected(verified(pairs, bags, least))
+    more = links_between_classes(pairs, roots, bags, least)
+    roots = connected(roots.select("node", F.col("root").alias("leader")).union(more))
     placed = nodes.join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     classes = placed.join(placed.groupBy("root").agg(F.min("first").alias("c")), "root").select("node", F.col("c.doc_id").alias("class_id"), F.col("c.text_hash").alias("class_text"))
     alone = F.col("node").isNull()

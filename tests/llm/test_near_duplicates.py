@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from clicklens.llm import bagminhash as B
+from clicklens.llm import near_duplicates
 from clicklens.llm import words as W
 from clicklens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 
@@ -62,3 +63,29 @@ def test_classes_are_those_of_all_pairs(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
     assert got == classes([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
+
+
+def test_copies_of_an_absent_text_keep_all_links(spark):
+    rng, original = np.random.default_rng(5), [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(300):  # made-up edits: each copy has 3 to 9 words replaced
+        words = original.copy()
+        for at in rng.choice(400, rng.integers(3, 10), replace=False):
+            words[at] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    want = classes(rows)
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert 1 < len(set(want.values())) < 300 and got == want
+
+
+def test_blocks_find_the_same_links(spark, monkeypatch):
+    rng, rows = np.random.default_rng(6), []
+    for i in range(60):  # made-up edits
+        words = [f"w{k}" for k in range(200)]
+        for at in rng.choice(200, rng.integers(2, 6), replace=False):
+            words[at] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 12_000)
+    monkeypatch.setattr(near_duplicates, "SLICE", 64)
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == classes(rows)
