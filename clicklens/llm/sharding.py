@@ -15,7 +15,9 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> np.ndarray:
     """First group of shards 1, 2, ... of the contiguous partition with the smallest largest shard.
 
     Binary search finds the smallest capacity; a candidate is feasible if
-    filling shard after shard up to it places all groups.
+    filling shard after shard up to it places all groups.  A second search finds
+    the largest size that all shards can reach within that capacity, so one
+    heavy group leaves no shard empty that others could fill.
     """
     ends = np.concatenate([[0], np.cumsum(sizes)])
 
@@ -29,7 +31,29 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> np.ndarray:
     while low < high:
         middle = (low + high) // 2
         low, high = (low, middle) if fill(middle)[-1] == len(sizes) else (middle + 1, high)
-    return fill(low)[1:shards]
+    capacity, n = low, len(sizes)
+    first = np.searchsorted(ends, ends - capacity, "left")
+
+    def reached(least: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Where a shard that ends at each place can start at the latest, and the places where shard after shard can end."""
+        last = np.maximum(first, np.minimum(np.searchsorted(ends, ends - least, "right"), np.arange(1, n + 2)))
+        places = [np.arange(n + 1) == 0]
+        for _ in range(shards):
+            before = np.concatenate([[0], np.cumsum(places[-1])])
+            places.append(before[last] > before[first])
+        return last, places
+
+    low, high = 0, int(ends[-1]) // shards
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if reached(middle)[1][-1][n] else (low, middle - 1)
+    last, places = reached(low)
+    cuts = [n]
+    for k in range(shards - 1, 0, -1):
+        at = cuts[-1]
+        starts = first[at] + np.flatnonzero(places[k][first[at] : last[at]])
+        cuts.append(int(starts[np.abs(ends[starts] - ends[at] * (k / (k + 1))).argmin()]))
+    return np.array(cuts[:0:-1], np.int64)
 
 
 def assign_shards(docs: DataFrame, shards: int = 8, size: str = "size", text_hash: str = "text_hash", doc_id: str = "doc_id") -> DataFrame:

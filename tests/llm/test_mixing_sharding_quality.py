@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -61,6 +62,25 @@ def test_smallest_capacity():
         assert max(int(sizes[a:b].sum()) for a, b in zip(cuts, cuts[1:])) == best[len(sizes)]
 
 
+def test_a_heavy_group_leaves_no_shard_empty():
+    sizes = np.full(3000, 100)
+    sizes[1000] = 150_000  # a third of all bytes
+    cuts = [0, *sharding.minimax_cuts(sizes, 8).tolist(), len(sizes)]
+    got = sorted(int(sizes[a:b].sum()) for a, b in zip(cuts, cuts[1:]))
+    assert got[-1] == 150_000 and got[0] >= 39_900 and got[-2] <= 50_100
+
+
+def test_smallest_shard_is_as_large_as_it_can_be():
+    rng = np.random.default_rng(4)
+    for _ in range(60):
+        sizes, k = rng.integers(1, 30, rng.integers(1, 9)), int(rng.integers(1, 5))
+        ways = [[0, *c, len(sizes)] for c in combinations_with_replacement(range(len(sizes) + 1), k - 1)]
+        best = max((-max(x), min(x)) for x in ([int(sizes[a:b].sum()) for a, b in zip(w, w[1:])] for w in ways))
+        cuts = [0, *sharding.minimax_cuts(sizes, k).tolist(), len(sizes)]
+        got = [int(sizes[a:b].sum()) for a, b in zip(cuts, cuts[1:])]
+        assert (-max(got), min(got)) == best
+
+
 def test_shards_keep_equal_texts_and_number_rows(spark):
     rows = [(i, f"text {i % 700} " * (1 + i % 5)) for i in range(3000)] + [(None, None), (None, None), (1, "")]
     docs = sharding.with_size_and_hash(spark.createDataFrame(rows, "doc_id long, text string").withColumn("shard", F.lit("x")))
