@@ -43,7 +43,7 @@ class LetterModel:
             start = np.minimum(offsets[row:last] - offsets[row], len(grams))
             n = np.clip(offsets[row + 1 : last + 1] - offsets[row:last] - 2, 0, None)
             for k in range(len(self.languages)):
-                sums = np.concatenate([[0.0], np.cumsum(self.table[k][grams])])
+                sums = np.concatenate([[0.0], np.cumsum(self.table[k][grams], dtype=np.float64)])
                 out[row:last, k] = (sums[start + n] - sums[start]) * np.minimum(1.0, TEXT_WEIGHT / np.maximum(n, 1))
             row = last
         return out

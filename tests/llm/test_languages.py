@@ -1,6 +1,8 @@
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from clicklens.llm.languages import fit_letters, identify, identify_pages, keep_identified
+from clicklens.llm.languages import BUCKETS, TEXT_WEIGHT, LetterModel, fit_letters, identify, identify_pages, keep_identified
 
 
 def test_held_out_texts_are_identified_without_their_label(spark, sf001):
@@ -12,6 +14,12 @@ def test_held_out_texts_are_identified_without_their_label(spark, sf001):
     assert n > 400 and right > 0.97
 
 
+def test_long_texts_count_to_their_end():
+    model = LetterModel(["en", "fr"], np.repeat(np.array([[-10.3], [-10.4]], np.float32), BUCKETS, axis=1))
+    got = model.likelihoods(pa.array(["some words " * 2_000_000]))
+    assert np.allclose(got / TEXT_WEIGHT, [[-10.3, -10.4]], atol=1e-4)
+
+
 def test_pages_follow_their_folder(spark, sf001):
     docs, pages = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "pages"))
     found = identify_pages(pages, fit_letters(docs))
