@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.storage import stored
@@ -19,6 +19,15 @@ from clicklens.llm.totals import running_total
 TIME_SLICES = 16384
 
 
+def _turn(doc_id: str, size: str, seed: int) -> Column:
+    """A document's place in the shuffled order of its source."""
+    return F.xxhash64(doc_id, size, F.lit(seed))
+
+
+def _words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
 def weights_in_turn(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
     """``source``, its ``source_size`` and ``weight``: the given weights in turn, by source name, NULL last."""
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -55,7 +64,7 @@ def mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1
     one by one.  Reruns agree.  An empty table gives an empty result.
     """
     sources = stored(targets(weights_in_turn(sizes, weights), share, repeats), "mix-sources")
-    dealt = running_total(sizes.withColumn("_turn", F.xxhash64("doc_id", "size", F.lit(seed))), ["source"], "_turn", F.col("size"), "_sent")
+    dealt = running_total(sizes.withColumn("_turn", _turn("doc_id", "size", seed)), ["source"], "_turn", F.col("size"), "_sent")
     dealt = dealt.withColumnRenamed("source", "_source").join(sources, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
     dealt = stored(dealt.withColumn("finish", F.col("_sent") / F.col("weight")), "mix-times")
 
@@ -78,18 +87,21 @@ def mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1
 
 def word_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` (words between ASCII white space; 0 for NULL) of every document."""
-    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
+    return docs.select("doc_id", "source", _words().alias("size"))
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 2615) -> DataFrame:
     """The documents that the mix takes, each as often as it takes them, with all their columns.
 
-    A document is known by its id and size; rows that share both are taken
-    alike.
+    A source sends its documents in the order of their turn, so what a pass
+    takes from it ends at one turn.  Documents are compared with these ends, one
+    row per source, and their texts stay where they are.  Documents that share
+    id and size share a turn and are taken alike.
     """
-    plan = mix(stored(word_sizes(docs), "mix-sizes"), weights, share, repeats)
-    plan = plan.groupBy("doc_id", "size").agg(F.max("times").alias("times")).filter("times > 0").select(F.struct("doc_id", "size").alias("_key"), "times")
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = docs.select(F.struct("*").alias("_row"), F.struct("doc_id", size.alias("size")).alias("_row_key"))
-    taken = rows.join(plan, F.col("_row_key").eqNullSafe(F.col("_key")))
-    return taken.select("_row", F.explode(F.sequence(F.lit(1), "times"))).select("_row.*")
+    plan = mix(stored(word_sizes(docs), "mix-sizes"), weights, share, repeats, seed)
+    last = [F.max(F.when(F.col("times") > k, _turn("doc_id", "size", seed))).alias(f"_{k}") for k in range(repeats)]
+    ends = stored(plan.groupBy("source").agg(*last).select(F.struct("source").alias("_source"), F.array(*(f"_{k}" for k in range(repeats))).alias("_ends")), "mix-ends")
+    rows = docs.select(F.struct("*").alias("_row"), F.struct("source").alias("_of"), _words().alias("_size"), "doc_id")
+    rows = rows.select("_row", "_of", "_size", F.when(F.col("_size") > 0, _turn("doc_id", "_size", seed)).alias("_turn"))
+    taken = rows.join(ends, F.col("_of").eqNullSafe(F.col("_source")))
+    return taken.select("_row", F.explode(F.filter("_ends", lambda end: F.col("_turn") <= end))).select("_row.*")
