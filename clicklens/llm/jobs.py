@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import katz, languages, mixing, near_duplicates, phrases, quality, sharding, substrings
+from clicklens.llm import katz, languages, mixing, near_duplicates, phrases, quality, sharding, substrings, url_filters
 from clicklens.llm.storage import stored
 from clicklens.sources.tables import read_table
 
@@ -60,3 +60,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in the benchmark."""
     found = phrases.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every web page may be used, by rules for hosts and paths and by words in host names."""
+    rules = spark.createDataFrame(url_filters.RULES, "host string, path string, action string")
+    return url_filters.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules)

@@ -59,7 +59,7 @@ def shingle_bags(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_wo
     """``node``, ``size`` and ``bag`` (sorted fingerprints, one per shingle and repeat) of all nodes in ``pairs``."""
     needed = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct().join(nodes.select("node", "text_hash"), "node")
     needed = stored(needed, "near-needed")
-    holds = bloom_filter(needed.select("text_hash"), needed.count())  # the other texts stay where they are
+    listed = bloom_filter(needed.select("text_hash"), needed.count())  # the other texts stay where they are
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,7 +73,7 @@ def shingle_bags(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_wo
                 cut = np.searchsorted(row[order], np.arange(p.last_row - p.first_row + 1))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(p.first_row, p.last_row - p.first_row), pa.array(np.diff(cut)), W.packed(cut, each[order])], ["node", "size", "bag"])
 
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").filter(holds(F.col("text_hash")))
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").filter(listed.holds(F.col("text_hash")))
     texts = texts.join(needed, "text_hash").select("node", "text")
     bags = texts.mapInArrow(expand, "node long, size long, bag binary").groupBy("node").agg(F.first(F.struct("size", "bag")).alias("b"))
     return stored(bags.select("node", "b.size", "b.bag"), "near-bags")
@@ -232,8 +232,8 @@ def drop_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     classes = stored(near_duplicate_classes(docs, least), "near-classes")
     gone = classes.filter("not (doc_id <=> class_id and text_hash = class_text)").select("doc_id", "text_hash").distinct()
     gone = stored(gone, "near-gone")
-    holds = bloom_filter(gone.select("text_hash"), gone.count())  # only texts that may go take part in the join
-    listed = F.coalesce(holds(F.xxhash64("text")), F.lit(False))
+    maybe = bloom_filter(gone.select("text_hash"), gone.count())  # only texts that may go take part in the join
+    listed = F.coalesce(maybe.holds(F.xxhash64("text")), F.lit(False))
     same = F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.xxhash64("d.text") == F.col("g.text_hash"))
     kept = docs.filter(~listed).unionAll(docs.filter(listed).alias("d").join(gone.alias("g"), same, "left_anti"))
     repeated = classes.groupBy("doc_id", "text_hash").count().filter("count > 1")
