@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import katz, languages, mixing, near_duplicates, phrases, quality, sharding, substrings, url_filters
+from clicklens.llm import divergence, katz, languages, mixing, near_duplicates, phrases, quality, sharding, substrings, url_filters
 from clicklens.llm.storage import stored
 from clicklens.sources.tables import read_table
 
@@ -66,3 +66,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every web page may be used, by rules for hosts and paths and by words in host names."""
     rules = spark.createDataFrame(url_filters.RULES, "host string, path string, action string")
     return url_filters.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words each is known by."""
+    return divergence.source_divergence(read_table(spark, folder, "documents").select("text", "lang", "source"))
