@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from clicklens.layout import LOG_LAYOUT, RARE, Layout
 from clicklens.operators.counts import rank_values, value_counts
+from clicklens.operators.profile import median_numeric_exact
 
 
 class FitError(ValueError):
@@ -212,8 +213,15 @@ def fit_preparation(
     top_n: int = 3,
     rare: str = RARE,
     accuracy: int = 10_000,
+    exact_medians: bool = False,
+    skip_empty: bool = False,
 ) -> PreparedState:
-    """Fit medians, modes, keep-sets, vocabulary and moments on train rows."""
+    """Fit medians, modes, keep-sets, vocabulary and moments on train rows.
+
+    With ``exact_medians`` the integer fields get their exact lower medians.
+    With ``skip_empty`` a field that is NULL throughout adds no feature instead
+    of being an error.
+    """
     if top_n < 1:
         raise FitError(f"top_n must be at least 1, got {top_n}")
     numeric, categorical = list(layout.numeric), list(layout.categorical)
@@ -242,9 +250,13 @@ def fit_preparation(
     by_col: dict[str, list] = {c: [] for c in categorical}
     for r in ranked:
         by_col[r.column_name].append((int(r.rank), r.value, int(r.n)))
+    if skip_empty:
+        numeric = [c for c in numeric if stats[f"{c}__n"]]
+        categorical = [c for c in categorical if stats[f"{c}__nulls"] < rows]
+    exact = {r.column_name: r.median for r in median_numeric_exact(train, numeric).collect()} if exact_medians and numeric else {}
     medians, modes, mode_counts, top, keep = {}, {}, {}, {}, {}
     for c in numeric:
-        median = stats[f"{c}__median"]
+        median = exact.get(c, stats[f"{c}__median"])
         medians[c] = None if median is None else int(median)
     for c in categorical:
         ranks = sorted(by_col[c])

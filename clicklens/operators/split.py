@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.expressions import split_of
@@ -67,3 +67,27 @@ def label_distribution(df: DataFrame, layout: Layout = LOG_LAYOUT, seed: int = S
         .groupBy("split", layout.label)
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def exact_sample(df: DataFrame, k: int, key: str, seed: int = SPLIT_SEED) -> Column:
+    """A condition that holds for exactly ``k`` of the rows, a seeded random choice by their unique ``key``.
+
+    Rows are chosen by the order of a hash.  The last chosen one is found 16
+    bits of the hash at a time, from at most 65,536 counts each, so nothing is
+    sorted and the choice does not depend on the order of rows.
+    """
+    turn = F.xxhash64(F.lit(seed), key)
+    place = lambda bits: F.shiftright(turn, bits)
+    chosen, inside, left = F.lit(False), F.lit(True), k
+    for bits in (48, 32, 16, 0):
+        if left <= 0:
+            break
+        counts = df.filter(inside).groupBy(place(bits).alias("at")).count().orderBy("at").collect()
+        for r in counts:
+            if r["count"] > left:
+                break
+            left -= r["count"]
+        else:
+            return chosen | inside
+        chosen, inside = chosen | (inside & (place(bits) < r["at"])), place(bits) == r["at"]
+    return chosen

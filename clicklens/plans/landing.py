@@ -79,12 +79,15 @@ def ingest_log_lines(spark: SparkSession, folder: str, out: str | None = None) -
     Both tables are overwritten as a whole, so a rerun on the same input gives
     the same tables.
     """
-    out = out or run_dir(spark, "ingest")
-    layout = _layout(spark, folder)
-    lines = _lines(spark, folder)
-    drops.ingest_lines(lines, layout).write.mode("overwrite").parquet(f"{out}/rows")
-    drops.quarantine_lines(lines, layout).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/rows")
+    return drops.write_ingested(_lines(spark, folder), _layout(spark, folder), out or run_dir(spark, "ingest"))
+
+
+def load_text_files(spark: SparkSession, path: str, layout: Layout, out: str | None = None) -> DataFrame:
+    """Typed labelled rows of a folder of tab-separated text files, or of one file; invalid lines go to a quarantine table.
+
+    ``modeling.train_text_files`` trains from the same path.
+    """
+    return drops.write_ingested(drops.read_text_files(spark, path), layout, out or run_dir(spark, "loaded"))
 
 
 def quarantine_log_lines(spark: SparkSession, folder: str) -> DataFrame:

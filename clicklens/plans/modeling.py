@@ -9,16 +9,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.expressions import split_of
+from clicklens.functions.expressions import event_day, split_of
 from clicklens.functions.logistic import sigmoid
 from clicklens.layout import LOG_LAYOUT, SPLIT_SEED, Layout
 from clicklens.operators import logistic, metrics, split
 from clicklens.operators.features import PreparedState, fit_preparation
 from clicklens.plans.profiling import click_log
+from clicklens.plans.solver import fit_to_minimum
 from clicklens.plans.training import TrainConfig, TrainResult, cache_table, train, training_table
 from clicklens.session import run_dir
 from clicklens.sources import drops, landed
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_table, stored
 
 # Weights used when none are given for the raw-counter model: the bias first,
 # then one weight per integer field I0..I12.
@@ -251,6 +252,113 @@ def train_history(
     )
 
 
+def train_history_sum(spark: SparkSession, folder: str, steps: int = 6, rate: float = 0.8, layout: Layout = LOG_LAYOUT) -> DataFrame:
+    """Summed loss and weights after each step with the summed gradient, at ``rate`` over the number of train rows.
+
+    A step with the summed gradient at that rate is a step with the mean
+    gradient at ``rate``.
+    """
+    train_df = split.train_rows(click_log(spark, folder), layout)
+    state = fit_preparation(train_df, layout, exact_medians=True)
+    table = cache_table(training_table(train_df, state, F.lit(True), F.col(layout.label)), state, state.train_rows)
+    try:
+        result = train(table, state, TrainConfig(steps=steps, learning_rate=rate))
+    finally:
+        table.unpersist()
+    rows = [(step, loss * result.train_rows, weights) for step, loss, _, weights in result.history]
+    return spark.createDataFrame(rows, "step int, loss double, weights array<double>")
+
+
+def train_evaluate_balanced(spark: SparkSession, folder: str, out: str | None = None, layout: Layout = LOG_LAYOUT, seed: int = SPLIT_SEED) -> DataFrame:
+    """Train with the published settings on as many non-clicks as clicks; metrics of the whole test split.
+
+    All train rows of the rarer label are used and an exact, seeded random
+    choice of as many others.
+    """
+    out = out or run_dir(spark, "balanced-model")
+    current = current_impressions(spark, folder, f"{out}/current", layout)
+    label, is_train = F.col(layout.label), split_of(F.col(layout.key)) == "train"
+    counts = {r[0]: r["count"] for r in current.filter(is_train).groupBy(logistic.checked_label(label)).count().collect()}
+    k = min(counts.get(0, 0), counts.get(1, 0))
+    if not k:
+        raise ValueError(f"train needs rows of both labels, got {counts}")
+    chosen = F.lit(False)
+    for value in (0, 1):
+        rows = current.filter(is_train & (label == value))
+        chosen = chosen | ((label == value) & (split.exact_sample(rows, k, layout.key, seed) if counts[value] > k else F.lit(True)))
+    state, result = fit_and_train(current.filter(~is_train | chosen), is_train, PUBLISHED, 3, layout)
+    save_model(spark, out, state, result, PUBLISHED)
+    metric_columns = ("tp", "fn", "fp", "tn", "accuracy", "precision", "recall", "f1")
+    return spark.read.parquet(f"{out}/metrics").select(F.lit(k).cast("long").alias("train_clicks"), F.lit(k).cast("long").alias("train_non_clicks"), "test_rows", *metric_columns)
+
+
+DAILY_SCHEMA = "event_day date, train_rows long, train_clicks long, test_rows long, test_clicks long, log_loss double, auc double"
+
+
+def retrain_daily(spark: SparkSession, folder: str, out: str | None = None, layout: Layout = LOG_LAYOUT, penalty: float = 0.001) -> DataFrame:
+    """A model per UTC day, trained on what had landed when the day began and tested on the day's new impressions.
+
+    Trains on the latest version of each impression that landed before the day,
+    so later landings never change the day's model.  Each model is fitted to
+    its ridge minimum.  Weights and fitted preparation of every day are written
+    below ``out``.
+    """
+    out = out or run_dir(spark, "daily-models")
+    log = click_log(spark, folder)
+    first_seen = log.groupBy(F.col(layout.key).alias("_id")).agg(F.min(layout.version).alias("_first_seen"))
+    current = landed.latest_versions(log, layout).join(first_seen, F.col(layout.key).eqNullSafe(F.col("_id"))).drop("_id")
+    current = stored(current.withColumn("_day", event_day(F.col(layout.event_time))), "current-impressions")
+    label, results = F.col(layout.label), []
+    for day in sorted(r[0] for r in current.select("_day").distinct().collect()):
+        midnight = F.timestamp_micros(F.unix_date(F.lit(day)).cast("long") * 86_400_000_000)
+        test = current.filter((F.col("_day") == F.lit(day)) & (F.col("_first_seen") >= midnight)).select(*log.columns)
+        known = landed.latest_versions(log.filter(F.col(layout.version) < midnight), layout)
+        rows = stored(known.withColumn("_train", F.lit(True)).unionByName(test.withColumn("_train", F.lit(False))), "daily-rows")
+        n = {(r[0], r[1]): r["count"] for r in rows.groupBy("_train", logistic.checked_label(label)).count().collect()}
+        clicks, others, test_clicks, test_others = (n.get(k, 0) for k in ((True, 1), (True, 0), (False, 1), (False, 0)))
+        if not clicks + others or not test_clicks + test_others:
+            continue
+        loss = area = None
+        if clicks and others:
+            state = fit_preparation(rows.filter("_train"), layout, exact_medians=True, skip_empty=True)
+            table = cache_table(training_table(rows, state, F.col("_train"), label), state, clicks + others + test_clicks + test_others)
+            try:
+                fit = fit_to_minimum(table, state, [penalty])[0]
+            finally:
+                table.unpersist()
+            state.save(spark, f"{out}/day={day}/state")
+            model_frame(spark, state, fit.weights).coalesce(1).write.mode("overwrite").parquet(f"{out}/day={day}/model")
+            loss = float(fit.test_loss)
+            area = metrics.auc(stored(score_rows(rows.filter("not _train"), state, fit.weights, [layout.label]), "daily-scores"), "p", layout.label)
+        results.append((day, clicks + others, clicks, test_clicks + test_others, test_clicks, loss, area))
+    return spark.createDataFrame(results, DAILY_SCHEMA)
+
+
+def field_importance(spark: SparkSession, folder: str, layout: Layout = LOG_LAYOUT, penalty: float = 0.001) -> DataFrame:
+    """How much worse the model predicts the test split when it is fitted again without each field.
+
+    All models are fitted to their ridge minimum in the same passes.
+    """
+    current = stored(landed.latest_versions(click_log(spark, folder), layout), "current-impressions")
+    is_train, label = split_of(F.col(layout.key)) == "train", F.col(layout.label)
+    seen = {r[0] for r in current.filter(is_train).select(logistic.checked_label(label)).distinct().collect()}
+    if seen != {0, 1}:
+        raise ValueError(f"train needs rows of both labels, got {sorted(seen)}")
+    state = fit_preparation(current.filter(is_train), layout, exact_medians=True, skip_empty=True)
+    table = cache_table(training_table(current, state, is_train, label), state, expected_rows(state))
+    used = [c for c in layout.features if c in {*state.numeric, *state.categorical}]
+    try:
+        whole, *rest = fit_to_minimum(table, state, [penalty] * (len(used) + 1), [(), *((c,) for c in used)])
+    finally:
+        table.unpersist()
+    losses = {c: fit.test_loss for c, fit in zip(used, rest)}
+    size = lambda c: sum(v[2] == c for v in state.vocabulary)
+    number = lambda x: None if x is None else float(x)
+    rows = [(c, size(c), number(whole.test_loss), number(losses.get(c, whole.test_loss))) for c in layout.features]
+    found = spark.createDataFrame(rows, "column_name string, features int, loss_with double, loss_without double")
+    return found.withColumn("loss_rise", F.col("loss_without") - F.col("loss_with"))
+
+
 def train_evaluate(spark: SparkSession, folder: str, out: str | None = None, seed: int = SPLIT_SEED) -> DataFrame:
     """The main job on the landed text drops of a folder; see ``train_text``."""
     layout = Layout.from_schema_table(read_table(spark, folder, "log_schema"))
@@ -266,9 +374,7 @@ def train_text(lines: DataFrame, layout: Layout, out: str, seed: int = SPLIT_SEE
     seeded normal weights, and write the model, loss history and test metrics.
     """
     spark = lines.sparkSession
-    drops.ingest_lines(lines, layout).write.mode("overwrite").parquet(f"{out}/rows")
-    drops.quarantine_lines(lines, layout).write.mode("overwrite").parquet(f"{out}/quarantine")
-    rows = spark.read.parquet(f"{out}/rows")
+    rows = drops.write_ingested(lines, layout, out)
     key = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
     is_train = split_of(key, seed) == F.lit("train")
     config = TrainConfig(steps=500, learning_rate=0.1, penalty="ridge", reg_param=0.001, init="normal", seed=seed)
@@ -277,6 +383,11 @@ def train_text(lines: DataFrame, layout: Layout, out: str, seed: int = SPLIT_SEE
     return spark.read.parquet(f"{out}/metrics")
 
 
+def train_text_files(spark: SparkSession, path: str, layout: Layout, out: str | None = None) -> DataFrame:
+    """Train and evaluate on a folder of text files, or on one file; see ``train_text``."""
+    return train_text(drops.read_text_files(spark, path), layout, out or run_dir(spark, "text-model"))
+
+
 def fit_logistic_converged(
     spark: SparkSession, folder: str, penalty: str = "ridge", reg_param: float = 0.001, layout: Layout = LOG_LAYOUT
 ) -> DataFrame:

@@ -10,32 +10,41 @@ separates), so parsing runs as generated code next to the scan.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.expressions import strict_int
 from clicklens.layout import LOG_LAYOUT, Layout
+from clicklens.sources.tables import file_system, stored
 
 DROP_KEYS = ("file_name", "delivered_at", "line_no")
 
 
+def _names_below(spark: SparkSession, path: str) -> Column:
+    """Path of the file being read below the folder ``path``, or its own name if ``path`` is that file."""
+    fs, place = file_system(spark, path)
+    if fs.getFileStatus(place).isFile():
+        place = place.getParent()
+    root = fs.makeQualified(place).toUri().getPath().rstrip("/")
+    address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substring(F.regexp_replace(address, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), F.lit(len(root) + 2), F.length(address))
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Delivered text files as drop rows ``(file_name, delivered_at, line_no, line)``.
 
-    Large files are read in splits by many tasks.  A line's number is its place
-    in its split plus the lines of the file's earlier splits; those counts are
-    one row per split.  The delivery time is the file's modification time, and
-    ``file_name`` is the path below ``path``.  Lines end at line feeds only; a
-    final one does not start an extra line, and an empty file has no lines.
+    ``path`` is a folder or one file.  Large files are read in splits by many
+    tasks.  A line's number is its place in its split plus the lines of the
+    file's earlier splits; those counts are one row per split.  The delivery
+    time is the file's modification time, and ``file_name`` is the path below
+    the folder.  Lines end at line feeds only; a final one does not start an
+    extra line, and an empty file has no lines.
     """
-    root = re.escape(path.rstrip("/").split("://")[-1] + "/")
     lines = (
         spark.read.option("recursiveFileLookup", "true")
         .text(path, lineSep="\n")
         .select(
-            F.regexp_replace("_metadata.file_path", f"^.*?{root}", "").alias("file_name"),
+            _names_below(spark, path).alias("file_name"),
             F.col("_metadata.file_modification_time").alias("delivered_at"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
@@ -157,6 +166,20 @@ def quarantine_lines(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame
     )
 
 
+def write_ingested(lines: DataFrame, layout: Layout, out: str) -> DataFrame:
+    """Write the typed rows below ``out/rows`` and the invalid lines below ``out/quarantine``; returns the rows read back.
+
+    Lines are parsed once, and both tables are taken from the result.  Both are
+    overwritten as a whole, so loading again changes nothing.
+    """
+    parsed = classify_lines(lines, layout).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    parsed = stored(parsed, "parsed-lines")
+    rows = parsed.filter("reason is null").select("file_name", "line_no", *layout.text_fields)
+    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    parsed.filter("reason is not null").select("file_name", "line_no", "reason", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return lines.sparkSession.read.schema(rows.schema).parquet(f"{out}/rows")
+
+
 def validate_deliveries(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Compare every delivered file with the sender's manifest.
 

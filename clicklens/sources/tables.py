@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.session import run_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -21,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers of a snapshot table whose writes completed (``v=<n>/_SUCCESS``)."""
-    fs, root = _fs(spark, table_dir)
+    fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []
@@ -101,7 +104,7 @@ def merge_partitions(table_dir: str, updates: DataFrame, partition_col: str, mer
         frame = rows.unionByName(updates)
     folder = f"{table_dir.rstrip('/')}/data/{uuid.uuid4().hex}"
     merge(frame).hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(folder)
-    fs, root = _fs(spark, folder)
+    fs, root = file_system(spark, folder)
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith(f"{partition_col}="):
@@ -109,3 +112,10 @@ def merge_partitions(table_dir: str, updates: DataFrame, partition_col: str, mer
     rows = [(partition_col, kind, v, path) for v, path in sorted(places.items())]
     write_snapshot(spark.createDataFrame(rows, "partition_col string, kind string, value string, path string").coalesce(1), table_dir)
     return read_merged(spark, table_dir)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back, so later steps start from files that outlive executors."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicklens.layout import Layout
 from clicklens.operators import monitoring
+from clicklens.plans import landing
 from clicklens.sources import drops, landed
 
 LAYOUT = Layout(label="Label", numeric=("I0",), categorical=("C0",))
@@ -135,6 +136,23 @@ def test_read_text_files(spark, tmp_path):
     assert sorted((r.Label, r.I0, r.C0) for r in typed) == [(0, None, "y"), (1, 2, "z"), (1, 7, "x")]
 
 
+def test_files_by_name_and_path(spark, tmp_path):
+    # Made-up files whose names hold signs that addresses escape.
+    names = ["a b/x+1%20é#.tsv", "a b/plain.tsv"]
+    for k, name in enumerate(names):
+        file = tmp_path / "my drops" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"1\t{k}\tx\nbad\n")
+    found = drops.read_text_files(spark, str(tmp_path / "my drops")).collect()
+    assert sorted((r.file_name, r.line_no) for r in found) == sorted((n, i) for n in names for i in (1, 2))
+    one = str(tmp_path / "my drops" / names[1])
+    assert [(r.file_name, r.line) for r in drops.read_text_files(spark, one).orderBy("line_no").collect()] == [("plain.tsv", "1\t1\tx"), ("plain.tsv", "bad")]
+    for _ in range(2):  # loading again changes nothing
+        rows = landing.load_text_files(spark, str(tmp_path / "my drops"), LAYOUT, str(tmp_path / "out")).collect()
+        assert sorted((r.file_name, r.line_no, r.Label, r.I0, r.C0) for r in rows) == sorted((n, 1, 1, k, "x") for k, n in enumerate(names))
+        assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "out/quarantine")).collect())) == sorted((n, 2, "field_count", "bad") for n in names)
+
+
 def test_text_in_splits_gives_the_same_rows(spark, tmp_path):
     # Made-up lines of changing length, some empty, over files of many and of no bytes.
     texts = {f"{k}.tsv": "\n".join("é" * (i * k % 37) + f"\t{i}" if i % 5 else "" for i in range(400 * k)) for k in range(3)}
@@ -161,8 +179,6 @@ def test_layout_keeps_the_order_of_the_text(spark):
 
 
 def test_partitioned_merges_are_idempotent(spark, sf001, tmp_path):
-    from clicklens.plans import landing
-
     table = str(tmp_path / "current")
     first = sorted(landing.upsert_click_log(spark, sf001, table).collect())
     again = sorted(landing.upsert_click_log(spark, sf001, table).collect())
