@@ -117,6 +117,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, id_col: str = "item_id",
     """
     result = None
     for block in _phrase_blocks(phrases, id_col, text_col, window):
+        if result is not None:  # its matches are written, so that no more than two blocks are held at a time
+            result = stored(result, "phrase-matches")
 
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -1,14 +1,18 @@
-"""Removal of word passages that repeat across documents, found in prefix-partitioned suffix trees.
+"""Removal of word passages that repeat across documents, found in groups of suffixes with a common prefix.
 
 Every word position starts a suffix.  Suffixes are dealt to memory-sized
 groups by a prefix of variable length: prefixes of one word first, longer ones
-where too many suffixes share the short one.  Each group builds its part of
-the suffix tree, cut at depth ``min_words``.  A node at that depth which more
-than one document reaches is a repeated passage; longer passages are runs of
-such nodes.  Labels are 56-bit fingerprints of their words, so a suffix costs
-about nine bytes instead of its text.  Labels meet only within a group of
+where too many suffixes share the short one.  Of each suffix only its first
+``min_words`` words count, so a group needs no tree: it sorts the fingerprints
+of these windows, and equal neighbours from more than one document are a
+repeated passage.  Longer passages are runs of such windows; they are not
+returned as maximal repeats.  Fingerprints have 56 bits, so a suffix costs
+about nine bytes instead of its text, and they meet only within a group of
 bounded size, so a chance agreement stays as unlikely (once in 10**10
 suffixes) however large the corpus is.
+
+The table that assigns prefixes to groups goes to every task.  It has a few
+entries per group: 2 MB for 30 GB of text, 67 MB for 1 TB.
 """
 
 from __future__ import annotations
