@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.layout import LOG_LAYOUT, Layout
-from clicklens.operators import counts, profile, split
+from clicklens.operators import counts, dependence, profile, split
+from clicklens.operators.summaries import daily_summaries, profile_ranges
 from clicklens.session import run_dir
-from clicklens.sources.tables import read_table
+from clicklens.sources.landed import latest_versions
+from clicklens.sources.tables import read_table, stored
 
 CLICK_LOG = "click_log"
 
@@ -96,6 +98,29 @@ def correlation_matrix(spark: SparkSession, folder: str, layout: Layout = LOG_LA
     return profile.correlation_matrix(train_split(spark, folder), [layout.label, *layout.numeric])
 
 
+def rank_correlation(spark: SparkSession, folder: str, layout: Layout = LOG_LAYOUT) -> DataFrame:
+    """Pairwise-complete Spearman correlation of the label and the integer fields."""
+    return dependence.rank_correlation(train_split(spark, folder), [layout.label, *layout.numeric])
+
+
+def category_dependence(spark: SparkSession, folder: str, layout: Layout = LOG_LAYOUT) -> DataFrame:
+    """How far each category field and the label determine each other, over current train impressions."""
+    current = latest_versions(click_log(spark, folder), layout)
+    columns = [layout.label, *layout.categorical]
+    train = split.train_rows(current, layout).select(*columns)
+    return dependence.category_dependence(stored(train, "train-categories"), columns)
+
+
+def profile_any_days(spark: SparkSession, folder: str, out: str | None = None, layout: Layout = LOG_LAYOUT) -> DataFrame:
+    """Counts, distinct values and medians of every field for every range of days, from stored daily summaries."""
+    out = out or run_dir(spark, "daily-summaries")
+    daily_summaries(click_log(spark, folder), layout).write.mode("overwrite").partitionBy("event_day").parquet(out)
+    summaries = spark.read.parquet(out)
+    days = summaries.select("event_day").distinct()
+    ranges = days.select(F.col("event_day").alias("first_day")).join(days.select(F.col("event_day").alias("last_day")), F.col("first_day") <= F.col("last_day"))
+    return profile_ranges(summaries, ranges)
+
+
 def top_values(spark: SparkSession, folder: str, layout: Layout = LOG_LAYOUT, k: int = 20) -> DataFrame:
     """The 20 most frequent values of the first eleven integer fields."""
     return counts.top_values(train_split(spark, folder), layout.numeric[:11], k)
