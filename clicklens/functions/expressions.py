@@ -23,7 +23,7 @@ def strict_int(text: Column) -> Column:
     return F.when(t.rlike(_INT_PATTERN), t.try_cast("int"))
 
 
-def seeded_bucket(key: Column, seed: int = SPLIT_SEED, buckets: int = 100) -> Column:
+def seeded_bucket(key: Column, seed: int | str = SPLIT_SEED, buckets: int = 100) -> Column:
     """Deterministic bucket of a key: first 8 hex digits of md5('<seed>:<key>') mod ``buckets``.
 
     The value depends only on the key, never on partitioning or row order, so

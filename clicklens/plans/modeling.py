@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.expressions import event_day, split_of
+from clicklens.functions.expressions import event_day, seeded_bucket, split_of
 from clicklens.functions.logistic import sigmoid
 from clicklens.layout import LOG_LAYOUT, SPLIT_SEED, Layout
 from clicklens.operators import logistic, metrics, split
@@ -359,6 +359,57 @@ def field_importance(spark: SparkSession, folder: str, layout: Layout = LOG_LAYO
     return found.withColumn("loss_rise", F.col("loss_without") - F.col("loss_with"))
 
 
+def cross_validate_settings(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    top_ns: Sequence[int] = (1, 3, 10),
+    penalties: Sequence[float] = (0.1, 0.01, 0.001),
+    folds: int = 5,
+    layout: Layout = LOG_LAYOUT,
+) -> DataFrame:
+    """Mean loss of every setting over train rows scored by models that have not seen them, and the best one's test loss.
+
+    Impressions are dealt to folds by a hash of their id.  Preparation and model
+    are fitted anew without each fold; the penalties share its passes.  Ties go
+    to fewer categories, then to the larger penalty.  The chosen model is fitted
+    on all train rows and written below ``out``.
+    """
+    out = out or run_dir(spark, "chosen-model")
+    current = stored(landed.latest_versions(click_log(spark, folder), layout), "current-impressions")
+    is_train, label = split_of(F.col(layout.key)) == "train", F.col(layout.label)
+    train_df = current.filter(is_train).withColumn("_fold", seeded_bucket(F.col(layout.key), "fold", folds).cast("int"))
+    train_df = stored(train_df, "folds")
+    seen = {(r[0], r[1]) for r in train_df.select("_fold", logistic.checked_label(label)).distinct().collect()}
+    for k in range(folds):
+        if {y for fold, y in seen if fold != k} != {0, 1}:
+            raise ValueError(f"the rows to fit on without fold {k} need both labels")
+
+    def fits(rows: DataFrame, fitting: Column, top_n: int, some: Sequence[float]):
+        state = fit_preparation(rows.filter(fitting), layout, top_n, exact_medians=True, skip_empty=True)
+        table = cache_table(training_table(rows, state, fitting, label), state, expected_rows(state))
+        try:
+            return state, fit_to_minimum(table, state, some)
+        finally:
+            table.unpersist()
+
+    loss = dict.fromkeys(((n, p) for n in sorted(top_ns) for p in sorted(penalties, reverse=True)), 0.0)
+    rows = 0
+    for top_n in sorted(top_ns):
+        rows = 0
+        for k in range(folds):
+            for penalty, fit in zip(penalties, fits(train_df, F.col("_fold") != k, top_n, penalties)[1]):
+                loss[top_n, penalty] += (fit.test_loss or 0.0) * fit.test_rows
+            rows += fit.test_rows
+    best = min(loss, key=loss.get)
+    state, (fit,) = fits(current, is_train, best[0], [best[1]])
+    state.save(spark, f"{out}/state")
+    model_frame(spark, state, fit.weights).coalesce(1).write.mode("overwrite").parquet(f"{out}/model")
+    test_loss = None if fit.test_loss is None else float(fit.test_loss)
+    found = [(n, p, float(total / rows), (n, p) == best, test_loss if (n, p) == best else None) for (n, p), total in loss.items()]
+    return spark.createDataFrame(found, "top_n int, penalty double, cv_loss double, chosen boolean, test_loss double")
+
+
 def train_evaluate(spark: SparkSession, folder: str, out: str | None = None, seed: int = SPLIT_SEED) -> DataFrame:
     """The main job on the landed text drops of a folder; see ``train_text``."""
     layout = Layout.from_schema_table(read_table(spark, folder, "log_schema"))

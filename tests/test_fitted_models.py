@@ -102,6 +102,22 @@ def test_retrain_daily(spark, tiny):
     assert got[day].auc == pytest.approx(direct_auc(x @ w, y), abs=1e-3)
 
 
+def test_cross_validation(spark, tiny):
+    got = modeling.cross_validate_settings(spark, tiny, top_ns=(1, 3), penalties=(0.01, 0.1), folds=2).collect()
+    assert [(r.top_n, r.penalty) for r in got] == [(1, 0.1), (1, 0.01), (3, 0.1), (3, 0.01)]
+    best = min(got, key=lambda r: r.cv_loss)
+    assert [r for r in got if r.chosen] == [best] and [r for r in got if r.test_loss is not None] == [best]
+    train = split.train_rows(latest_versions(click_log(spark, tiny)))
+    fold = F.conv(F.substring(F.md5(F.concat(F.lit("fold:"), F.col("impression_id").cast("string"))), 1, 8), 16, 10).cast("long") % 2
+    total, n = 0.0, 0
+    for k in (0, 1):
+        state = fit_preparation(train.filter(fold != k), top_n=3, exact_medians=True)
+        w = minimum(*dense(train.filter(fold != k), state), 0.1)
+        x, y = dense(train.filter(fold == k), state)
+        total, n = total + mean_loss(x, y, w) * len(y), n + len(y)
+    assert got[2].cv_loss == pytest.approx(total / n, abs=1e-7)
+
+
 def test_balanced_training(spark, sf001):
     r = modeling.train_evaluate_balanced(spark, sf001).first()
     current = latest_versions(click_log(spark, sf001))
