@@ -122,12 +122,8 @@ class PreparedState:
         index_type = "tinyint" if most < 127 else ("smallint" if most < 32767 else "int")
         idx = []
         for c in self.categorical:
-            entries = self.column_entries(c)
-            proc = self.processed_category(c)
-            e = F.lit(-1)
-            for j, entry in reversed(list(enumerate(entries))):
-                e = F.when(proc == F.lit(entry[3]), F.lit(j)).otherwise(e)
-            idx.append(e.cast(index_type))
+            entries = F.array(*(F.lit(entry[3]) for entry in self.column_entries(c)))
+            idx.append((F.array_position(entries, self.processed_category(c)) - 1).cast(index_type))
         return nums, idx
 
     # ---- persistence --------------------------------------------------------
