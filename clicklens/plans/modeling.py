@@ -500,13 +500,13 @@ def train_grid_runs(spark: SparkSession, folder: str, out: str | None = None, la
     The current-impressions table is written once; the fitted state and the
     cached training table are shared by all runs with the same ``top_n`` and
     released before the next.  A run that fails for another reason than its
-    settings does not stop the others; it is raised once they are stored.
+    settings gets the status ``failed`` and does not stop the others.
     """
     out = out or run_dir(spark, "grid")
     runs = read_table(spark, folder, "train_runs").orderBy("top_n", "run_id").collect()
     current = current_impressions(spark, folder, f"{out}/current", layout)
     is_train = split_of(F.col(layout.key)) == F.lit("train")
-    results, failed = [], []
+    results = []
     prepared: dict[int, tuple[PreparedState, DataFrame]] = {}
     try:
         for run in runs:
@@ -539,7 +539,7 @@ def train_grid_runs(spark: SparkSession, folder: str, out: str | None = None, la
                 results.append((run.run_id, "invalid", str(exc), None, None, None, None))
                 continue
             except PySparkException as exc:
-                failed.append((run.run_id, exc))
+                results.append((run.run_id, "failed", str(exc), None, None, None, None))
                 continue
             m = metrics.metrics_from_counts(**result.confusion)
             results.append((run.run_id, "ok", None, m["accuracy"], m["precision"], m["recall"], m["f1"]))
@@ -547,8 +547,6 @@ def train_grid_runs(spark: SparkSession, folder: str, out: str | None = None, la
         for _, table in prepared.values():
             table.unpersist()
     spark.createDataFrame(results, GRID_RESULT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/results")
-    if failed:
-        raise RuntimeError(f"runs {[r for r, _ in failed]} failed; the others are stored in {out}/results") from failed[0][1]
     return spark.read.parquet(f"{out}/results")
 
 

@@ -162,3 +162,34 @@ def test_calibration_by_decile(spark, tiny):
     assert all(0.0 <= r.mean_p <= 1.0 and 0.0 <= r.ctr <= 1.0 for r in rows)
     means = [r.mean_p for r in sorted(rows, key=lambda r: r.decile)]
     assert means == sorted(means)
+
+
+def test_every_grid_run_gets_a_row(spark, tiny, tmp_path, monkeypatch):
+    from pyspark.errors import PySparkException
+
+    # Made-up runs: a good one, one that breaks down while training, and three with bad settings.
+    runs = [(1, 1, 3, 0.1, "ridge"), (2, 1, 7, 0.1, None), (3, 1, 3, 0.1, "rigde"), (4, 0, 3, 0.1, None), (5, 1, 3, -0.1, None)]
+    rows = [(i, n, steps, rate, kind, 0.001, "zeros", None, 0.5, None) for i, n, steps, rate, kind in runs]
+    schema = "run_id long, top_n int, n_steps int, learning_rate double, reg_type string, reg_param double, init string, seed long, threshold double, note string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "train_runs.parquet"))
+    spark.read.parquet(f"{tiny}/click_log.parquet").write.parquet(str(tmp_path / "click_log.parquet"))
+    train = modeling.train
+
+    def breaks_down(table, state, config):
+        if config.steps == 7:
+            raise PySparkException("lost")
+        return train(table, state, config)
+
+    monkeypatch.setattr(modeling, "train", breaks_down)
+    got = {r.run_id: r for r in modeling.train_grid_runs(spark, str(tmp_path)).collect()}
+    assert {k: r.status for k, r in got.items()} == {1: "ok", 2: "failed", 3: "invalid", 4: "invalid", 5: "invalid"}
+    assert got[1].accuracy > 0.5 and got[1].error is None and got[2].accuracy is None
+    assert [got[k].error.split(":")[0] for k in (3, 4, 5)] == ["reg_type", "top_n", "learning_rate"]
+
+
+def test_column_types(spark, tiny):
+    from clicklens.plans import profiling
+
+    got = [tuple(r) for r in profiling.column_types(spark, tiny).orderBy("position").collect()]
+    assert got[:5] == [(0, "impression_id", "bigint"), (1, "event_time", "timestamp"), (2, "ingest_time", "timestamp"), (3, "Label", "int"), (4, "I0", "int")]
+    assert len(got) == 43 and got[-1] == (42, "C25", "string")
