@@ -76,7 +76,7 @@ def _index_dtype(state: PreparedState) -> str:
     return "int8" if last <= 127 else ("int16" if last <= 32767 else "int32")
 
 
-def training_table(df: DataFrame, state: PreparedState, is_train: Column, label: Column) -> DataFrame:
+def training_table(df: DataFrame, state: PreparedState, is_train: Column, label: Column, part: Column | None = None) -> DataFrame:
     """The compact block encoding used by the training passes.
 
     Rows are packed once, in Arrow batches, into blocks: one output row per
@@ -87,7 +87,8 @@ def training_table(df: DataFrame, state: PreparedState, is_train: Column, label:
     rows means every training pass moves a few large binary values per task
     from the cache to Python and views them as NumPy arrays without copying
     field by field, like the instance blocks of MLlib's own solvers.  A label
-    other than 0 or 1 is an error.
+    other than 0 or 1 is an error.  With ``part``, a whole number per row, a
+    block holds rows of one part only and names it in a column ``part``.
     """
     state.require_medians()
     nums, idx = state.compact_columns()
@@ -96,7 +97,9 @@ def training_table(df: DataFrame, state: PreparedState, is_train: Column, label:
         checked_label(label).cast("tinyint").alias("label"),
         *[x.cast("double").alias(f"n{k}") for k, x in enumerate(nums)],
         *[x.cast("int").alias(f"c{k}") for k, x in enumerate(idx)],
+        *([] if part is None else [part.cast("long").alias("part")]),
     )
+    by_part = part is not None
     n_num, n_cat = len(nums), len(idx)
     index_dtype = _index_dtype(state)
     offsets = np.asarray(_column_offsets(state), dtype=np.int64)
@@ -120,19 +123,14 @@ def training_table(df: DataFrame, state: PreparedState, is_train: Column, label:
             record = np.concatenate([num.view(np.uint8).reshape(n, -1), cat.view(np.uint8).reshape(n, -1)], axis=1)
             flags = rb.column(0).to_numpy(zero_copy_only=False).astype(np.uint8)
             labels = rb.column(1).to_numpy(zero_copy_only=False).astype(np.int8)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "rows": [n],
-                    "is_train": [flags.tobytes()],
-                    "label": [labels.tobytes()],
-                    "record": [record.tobytes()],
-                },
-                schema=pa.schema(
-                    [("rows", pa.int32()), ("is_train", pa.binary()), ("label", pa.binary()), ("record", pa.binary())]
-                ),
-            )
-
-    return flat.mapInArrow(pack, "rows int, is_train binary, label binary, record binary")
+            parts = rb.column("part").to_numpy() if by_part else np.zeros(n, np.int64)
+            for value in np.unique(parts):
+                own = parts == value
+                block = {"rows": pa.array([int(own.sum())], pa.int32())}
+                block |= {k: pa.array([x[own].tobytes()], pa.binary()) for k, x in (("is_train", flags), ("label", labels), ("record", record))}
+                yield pa.RecordBatch.from_pydict(block | ({"part": pa.array([value])} if by_part else {}))
+
+    return flat.mapInArrow(pack, "rows int, is_train binary, label binary, record binary" + (", part long" if by_part else ""))
 
 
 def _column_offsets(state: PreparedState) -> list[int]:
