@@ -11,8 +11,10 @@ about nine bytes instead of its text, and they meet only within a group of
 bounded size, so a chance agreement stays as unlikely (once in 10**10
 suffixes) however large the corpus is.
 
-The table that assigns prefixes to groups goes to every task.  It has a few
-entries per group: 2 MB for 30 GB of text, 67 MB for 1 TB.
+The table that assigns prefixes to groups goes to every task.  It has at most
+``MOST_BINS`` entries per prefix length (1.5 MB in all), however large the
+corpus is.  Where even the prefixes of four words fill it with more suffixes
+than a group may hold, the whole window decides on the group by arithmetic.
 """
 
 from __future__ import annotations
@@ -29,33 +31,33 @@ from pyspark.sql import functions as F
 from clicklens.llm import words as W
 
 PREFIX_WORDS = (1, 2, 4)  # tried in this order; the last resort is the whole passage
+MOST_BINS = 1 << 16
 LABEL_BYTES = 7
 NO_ID = np.iinfo(np.int64).max  # a NULL id comes after all others
 
 
 def _suffixes(piece: W.Piece, min_words: int, bins: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Starts and labels of all suffixes of full depth, and their bin at each prefix length."""
+    """Starts and labels of all suffixes of full depth, and their bin at each length of ``PREFIX_WORDS``."""
     starts, label = piece.windows(min_words)
     out = []
     for length in PREFIX_WORDS:
         at, prefix = (None, W.mix(piece.hashes)) if length == 1 else piece.windows(length)
         prefix = prefix[starts] if at is None else prefix[np.searchsorted(at, starts)]
         out.append((prefix % np.uint64(bins)).astype(np.int64))
-    return starts, label, [*out, (label >> np.uint64(20)).astype(np.int64) % bins]
+    return starts, label, out
 
 
-def prefix_groups(rows: DataFrame, min_words: int, group_suffixes: int) -> np.ndarray:
+def prefix_groups(rows: DataFrame, min_words: int, group_suffixes: int) -> tuple[np.ndarray, int]:
     """Group of every prefix bin, by prefix length; -1 where a longer prefix is needed.
 
-    Suffixes are counted by hashed prefix at every length.  The number of bins
-    grows with the text but is a small part of the number of groups, so the
-    table stays far smaller than one group.
+    Suffixes are counted by hashed prefix at every length.  The second result
+    is the number of further groups for those whose prefixes are all too frequent.
     """
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bins = 1 << max(8, int(text_bytes // group_suffixes).bit_length() + 2)
+    bins = min(MOST_BINS, 1 << max(8, int(text_bytes // group_suffixes).bit_length() + 2))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(PREFIX_WORDS) + 1, bins), np.int64)
+        total = np.zeros((len(PREFIX_WORDS), bins), np.int64)
         for batch in batches:
             for piece in W.pieces(batch.column(0), W.SPACED):
                 for level, b in enumerate(_suffixes(piece, min_words, bins)[2]):
@@ -64,12 +66,12 @@ def prefix_groups(rows: DataFrame, min_words: int, group_suffixes: int) -> np.nd
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], ["bin", "n"])
 
     counted = rows.select("text").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros((len(PREFIX_WORDS) + 1) * bins, np.int64)
+    total = np.zeros(len(PREFIX_WORDS) * bins, np.int64)
     total[counted["bin"]] = counted["n"]
     total = total.reshape(-1, bins)
     groups = np.where(total > group_suffixes, -1, np.cumsum(total).reshape(total.shape) // group_suffixes)
-    groups[-1] = np.cumsum(total).reshape(total.shape)[-1] // group_suffixes
-    return groups
+    left = min(int(n[n > group_suffixes].sum()) for n in total)
+    return groups, 1 + left // group_suffixes
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 13, group_suffixes: int = 3_000_000) -> DataFrame:
@@ -81,8 +83,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     passage that a third of all documents share reaches its group once a piece.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
-    groups = prefix_groups(rows, min_words, group_suffixes)
-    bins, n_groups = groups.shape[1], int(groups.max()) + 1
+    groups, n_last = prefix_groups(rows, min_words, group_suffixes)
+    bins, first_last = groups.shape[1], int(groups.max()) + 1
+    n_groups = first_last + n_last
     binaries = ["ids", "rows", "suffixes", "labels", "starts"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +101,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 group = np.full(len(starts), -1)
                 for level, b in enumerate(prefixes):
                     group = np.where(group < 0, groups[level][b], group)
+                group = np.where(group < 0, first_last + (label >> np.uint64(20)).astype(np.int64) % n_last, group)
                 row = piece.row[starts]
                 local = (starts - piece.first[row]).astype(np.uint32)
                 own = ids[piece.first_row : piece.last_row]

@@ -1,6 +1,7 @@
 import hashlib
 import re
 
+from clicklens.llm import substrings
 from clicklens.llm.substrings import remove_repeats
 
 
@@ -30,7 +31,11 @@ def test_repeats_are_those_of_a_direct_search(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_whole_table(spark, tiny):
+def test_whole_table(spark, tiny, monkeypatch):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
-    got = sorted((tuple(r) for r in remove_repeats(docs).collect()), key=str)
-    assert got == brute_force([tuple(r) for r in docs.select("doc_id", "text").collect()], 13)
+    want = brute_force([tuple(r) for r in docs.select("doc_id", "text").collect()], 13)
+    assert sorted((tuple(r) for r in remove_repeats(docs).collect()), key=str) == want
+    monkeypatch.setattr(substrings, "MOST_BINS", 4)  # as for a corpus far larger than the table of prefixes
+    groups, n_last = substrings.prefix_groups(docs.select("doc_id", "doc_id", "text"), 13, 2000)
+    assert (groups == -1).all() and n_last > 10
+    assert sorted((tuple(r) for r in remove_repeats(docs, group_suffixes=2000).collect()), key=str) == want
