@@ -1,4 +1,4 @@
-"""Scoring of texts with a Katz back-off bigram model that is learnt from the same corpus.
+"""Scoring of texts with a Katz back-off model of any order that is learnt from the same corpus.
 
 The corpus is stored once as blocks of coded tokens.  For each level of the
 model a block asks for its distinct n-grams; the requests are dealt by
@@ -36,7 +36,7 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     """
     out = np.ones(CUTOFF + 1)
     most = (CUTOFF + 1) * seen[CUTOFF + 1] / max(seen[1], 1)
-    part = seen[1] / max(seen[1] + 2 * seen[2], 1)
+    part = seen[1] / (seen[1] + 2 * max(seen[2], 1))  # below one, so that no seen n-gram loses all of its count
     for r in range(1, CUTOFF + 1):
         turing = (r + 1) * seen[r + 1] / (r * max(seen[r], 1))
         d = (turing - most) / (1 - most) if most < 1 else 0.0
@@ -106,18 +106,32 @@ def coded_blocks(docs: DataFrame) -> DataFrame:
 
 
 class _Block:
-    """One block's tokens: codes of words and of what precedes them, and the distinct pairs."""
+    """One block's tokens as codes into its words, and its distinct n-grams."""
 
     def __init__(self, row: dict[str, pa.Scalar]):
         self.sizes, self.words, self.codes = (np.frombuffer(row[c].as_buffer(), t) for c, t in (("sizes", np.uint32), ("words", np.uint64), ("codes", np.uint32)))
         self.first = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
         self.train = np.repeat(~np.array(row["held"].as_py(), bool), self.sizes)
-        self.before = np.roll(self.codes, 1)
-        self.before[self.first] = np.searchsorted(self.words, END)
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted fingerprints of the distinct pairs, and each token's place among them."""
-        return np.unique(W.mix(self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.codes]), return_inverse=True)
+    def before(self, values: np.ndarray, start: int | np.uint64) -> np.ndarray:
+        """What ``values`` holds for the token before each token; ``start`` for the first of a text."""
+        out = np.roll(values, 1)
+        out[self.first] = start
+        return out
+
+    def ngrams(self, n: int, histories: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted fingerprints of the distinct n-grams, and the place among them of the one that ends at each token.
+
+        With ``histories`` it is the one that ends before each token.  Ends of texts precede a text's first word.
+        """
+        if n == 1:
+            return self.words, self.before(self.codes, np.searchsorted(self.words, END)) if histories else self.codes
+        join = lambda before, words: W.mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+        words, start = self.words[self.codes], np.array([END])
+        grams = words
+        for _ in range(n - 1):
+            grams, start = join(self.before(grams, start[0]), words), join(start, np.array([END]))
+        return np.unique(self.before(grams, start[0]) if histories else grams, return_inverse=True)
 
 
 def _requests(block: pa.Scalar, keys: np.ndarray, bits: int, wide: bool, first: np.ndarray, second: np.ndarray | None = None) -> pa.RecordBatch:
@@ -161,14 +175,14 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
             yield {c: batch.column(c)[i] for c in batch.schema.names}
 
 
-def _counted(blocks: DataFrame, bits: int, pairs: bool) -> tuple[DataFrame, np.ndarray]:
-    """Training counts of every block's distinct words or pairs; total, types and counts of counts."""
+def _counted(blocks: DataFrame, bits: int, n: int) -> tuple[DataFrame, np.ndarray]:
+    """Training counts of every block's distinct n-grams; total, types and counts of counts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
             b = _Block(row)
-            keys, place = b.pairs() if pairs else (b.words, b.codes)
-            yield _requests(row["block"], keys, bits, not pairs, np.bincount(place[b.train], minlength=len(keys)).astype(np.uint32))
+            keys, place = b.ngrams(n)
+            yield _requests(row["block"], keys, bits, n == 1, np.bincount(place[b.train], minlength=len(keys)).astype(np.uint32))
 
     def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         place, cut, size = _merged(table)
@@ -183,46 +197,64 @@ def _counted(blocks: DataFrame, bits: int, pairs: bool) -> tuple[DataFrame, np.n
     return answers, np.array(sums, np.int64)
 
 
-def _backoff(known: DataFrame, bits: int, unigrams: Unigrams, d: np.ndarray) -> DataFrame:
-    """Back-off weight of every block's words as histories.
+def _probabilities(row: dict[str, pa.Scalar], b: _Block, order: int, unigrams: Unigrams, d: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of every token after the ``order - 1`` before it, and how often the ``order`` before it were seen."""
+    seen = _answer(row, "seen_1", np.int64)
+    texts = seen[np.searchsorted(b.words, END)]
+    p, count = unigrams.p(seen)[b.codes], seen[b.codes]
+    for n in range(2, order + 1):
+        history = b.before(count, texts)
+        count = _answer(row, f"seen_{n}", np.int64)[b.ngrams(n)[1]]
+        weight = _answer(row, f"weights_{n}", np.float64)[b.ngrams(n - 1, histories=True)[1]]
+        known = _discounted(count, d[n]) * count / np.maximum(history + (weight < 0), 1)
+        p = np.where(count > 0, known, np.abs(weight) * p)
+    return p, b.before(count, texts)
+
+
+def _backoff(known: DataFrame, bits: int, n: int, unigrams: Unigrams, d: list[np.ndarray]) -> DataFrame:
+    """Back-off weight from n-grams for every block's histories of ``n - 1`` tokens.
 
     A history's seen followers are summed over its occurrences, each divided by
-    its pair's count, so every follower counts exactly once wherever it stands.
+    its n-gram's count, so every follower counts exactly once wherever it stands.
     The weight makes the probabilities after each history add up to 1.  It is
     negative where no count was discounted; the history's total is then raised
     by one to free some mass.
     """
+    least = unigrams.unseen if n == 2 else 1e-12  # of the mass that is open to unseen followers, against rounding
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
             b = _Block(row)
-            words, pairs = _answer(row, "words_seen", np.int64), _answer(row, "pairs_seen", np.int64)[b.pairs()[1]]
-            at, n = b.before[b.train], pairs[b.train]
-            kept = np.bincount(at, weights=1 - _discounted(n, d), minlength=len(b.words))
-            lower = np.bincount(at, weights=unigrams.p(words[b.codes[b.train]]) / n, minlength=len(b.words))
-            sums = np.stack([kept, lower], 1)
-            yield _requests(row["block"], b.words, bits, True, sums.view("V16")[:, 0], words)
+            p, history = _probabilities(row, b, n - 1, unigrams, d)
+            count = _answer(row, f"seen_{n}", np.int64)[b.ngrams(n)[1]][b.train]
+            keys, place = b.ngrams(n - 1, histories=True)
+            kept = np.bincount(place[b.train], weights=1 - _discounted(count, d[n]), minlength=len(keys))
+            lower = np.bincount(place[b.train], weights=p[b.train] / count, minlength=len(keys))
+            total = np.zeros(len(keys), np.int64)
+            total[place] = history
+            yield _requests(row["block"], keys, bits, n == 2, np.stack([kept, lower], 1).view("V16")[:, 0], total)
 
     def weigh(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         place, cut, size = _merged(table)
         sums = _numbers(table, "first", np.float64).reshape(-1, 2)
         free, lower = (np.bincount(place, weights=sums[:, k], minlength=size) for k in (0, 1))
-        n = np.zeros(size)
-        n[place] = _numbers(table, "second", np.int64)
-        open_ = np.maximum(1 - lower, unigrams.unseen)
-        alpha = np.where(n == 0, 1.0, np.where(free > 1e-9 * n, free / np.maximum(n, 1) / open_, -1 / (n + 1) / open_))
+        total = np.zeros(size)
+        total[place] = _numbers(table, "second", np.int64)
+        open_ = np.maximum(1 - lower, least)
+        alpha = np.where(total == 0, 1.0, np.where(free > 1e-9 * total, free / np.maximum(total, 1) / open_, -1 / (total + 1) / open_))
         return pa.table({"block": table.column("block"), "part": pa.array([key[0].as_py()] * len(table), pa.int32()), "value": pa.array([alpha[place[a:b]].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())})
 
     return stored(known.mapInArrow(ask, REQUEST).groupBy("part").applyInArrow(weigh, "block string, part int, value binary"), "backoff-weights")
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     """log10 probability of every whole text, learnt from the rows where ``held_out`` is false.
 
     Tokens are the words between ASCII white space, A-Z read as a-z, and one
     end of text.  Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` (words alone,
-    0.1 added to each count) and ``score``.
+    0.1 added to each count) and ``score``.  The model sees ``order - 1`` tokens
+    back; each further order takes about as much disk again.
 
     Odd input: a NULL or empty text is just its end.  A NULL in ``held_out``
     reads as false.  Rows that repeat are learnt and scored one by one.  An
@@ -230,25 +262,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     blocks = coded_blocks(docs.withColumn("held_out", F.coalesce("held_out", F.lit(False))))
     bits = int((blocks.agg(F.sum("n_tokens")).first()[0] or 0) // PART_REQUESTS).bit_length()
-    words_seen, stats = _counted(blocks, bits, False)
-    unigrams = Unigrams(stats)
-    pairs_seen, stats = _counted(blocks, bits, True)
-    d = discounts(stats[1:])
-    known = blocks.select("block", "held", "sizes", "words", "codes", "ids").join(_by_block(words_seen, "words_seen"), "block").join(_by_block(pairs_seen, "pairs_seen"), "block")
-    weights = _backoff(known.drop("ids"), bits, unigrams, d)
+    seen, stats = _counted(blocks, bits, 1)
+    unigrams, d = Unigrams(stats), [np.ones(0), np.ones(0)]
+    known = blocks.select("block", "held", "sizes", "words", "codes", "ids").join(_by_block(seen, "seen_1"), "block")
+    for n in range(2, order + 1):
+        seen, stats = _counted(blocks, bits, n)
+        d.append(discounts(stats[1:]))
+        known = known.join(_by_block(seen, f"seen_{n}"), "block")
+        known = known.join(_by_block(_backoff(known.drop("ids"), bits, n, unigrams, d), f"weights_{n}"), "block")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
             b = _Block(row)
-            words, alpha = _answer(row, "words_seen", np.int64), _answer(row, "weights", np.float64)
-            pair = _answer(row, "pairs_seen", np.int64)[b.pairs()[1]]
-            history = (words + (alpha < 0))[b.before]
-            lower = np.log10(np.abs(alpha))[b.before] + np.log10(unigrams.p(words))[b.codes]
-            p = np.where(pair > 0, np.log10(np.maximum(_discounted(pair, d) * pair, 1e-300) / np.maximum(history, 1)), lower)
+            words = _answer(row, "seen_1", np.int64)
+            p = np.log10(_probabilities(row, b, order, unigrams, d)[0])
             sums = [np.add.reduceat(x, b.first) for x in ((words > 0)[b.codes].astype(np.int64), unigrams.base(words)[b.codes], p)]
             n = len(b.first)
             columns = [row["ids"].values, row["held"].values, pa.array(b.sizes.astype(np.int64)), pa.array(sums[0]), pa.array(np.full(n, unigrams.total)), pa.array(sums[1]), pa.array(sums[2])]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return known.join(_by_block(weights, "weights"), "block").mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return known.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
