@@ -13,7 +13,7 @@ from clicklens.layout import LOG_LAYOUT
 from clicklens.operators import logistic
 from clicklens.operators.features import fit_preparation
 from clicklens.plans import modeling
-from clicklens.plans.training import TrainConfig, cache_table, full_pass, train, training_table
+from clicklens.plans.training import TrainConfig, cache_table, code_groups, full_pass, model_passes, train, training_table
 from clicklens.sources import drops
 
 
@@ -62,6 +62,23 @@ def test_packed_pass_with_many_indicators(spark, tiny, top_n):
     assert stats["grad"] == pytest.approx(dense, abs=1e-7)
 
 
+def test_rows_cost_a_few_lookups_and_bytes(prepared):
+    _, _, state, table = prepared
+    block = table.first()
+    assert len(code_groups(state)) < len(state.categorical) / 2
+    assert len(block.numeric) + len(block.codes) + len(block.label) <= 80 * block.rows
+
+
+def test_several_models_share_a_pass(prepared):
+    _, _, state, table = prepared
+    weights = {k: np.random.default_rng(k).normal(scale=0.1, size=state.width + 1) for k in (3, 8)}
+    together = model_passes(table, state, weights)
+    for k, w in weights.items():
+        alone = full_pass(table, state, w)
+        assert together[k].pop("grad") == pytest.approx(alone.pop("grad"), abs=1e-9)
+        assert together[k] == pytest.approx(alone)
+
+
 def test_other_labels_are_an_error(spark, prepared):
     log, is_train, state, _ = prepared
     bad = log.limit(5).withColumn("Label", F.lit(2))
