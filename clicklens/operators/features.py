@@ -107,25 +107,6 @@ class PreparedState:
             if self.medians[c] is None:
                 raise FitError(f"numeric column {c} has no non-null train value, so it has no median")
 
-    def compact_columns(self) -> tuple[list[Column], list[Column]]:
-        """Scaled numerics plus, per category column, the index of its vocabulary entry (-1 if none).
-
-        This is the training encoding: the same information as the dense array
-        in a fraction of the bytes, as flat primitive columns (cached and
-        moved to Arrow far faster than array columns).
-        """
-        nums = [
-            _scale(self.filled_numeric(c).cast("double"), self.means[i], self.stds[i])
-            for i, c in enumerate(self.numeric)
-        ]
-        most = max([len(self.column_entries(c)) for c in self.categorical] or [0])
-        index_type = "tinyint" if most < 127 else ("smallint" if most < 32767 else "int")
-        idx = []
-        for c in self.categorical:
-            entries = F.array(*(F.lit(entry[3]) for entry in self.column_entries(c)))
-            idx.append((F.array_position(entries, self.processed_category(c)) - 1).cast(index_type))
-        return nums, idx
-
     # ---- persistence --------------------------------------------------------
 
     def to_json(self) -> str:
@@ -218,12 +199,25 @@ def fit_preparation(
     With ``skip_empty`` a field that is NULL throughout adds no feature instead
     of being an error.
     """
-    if top_n < 1:
-        raise FitError(f"top_n must be at least 1, got {top_n}")
+    return fit_preparations(train, [top_n], layout, rare, accuracy, exact_medians, skip_empty)[0]
+
+
+def fit_preparations(
+    train: DataFrame,
+    top_ns: Sequence[int],
+    layout: Layout = LOG_LAYOUT,
+    rare: str = RARE,
+    accuracy: int = 10_000,
+    exact_medians: bool = False,
+    skip_empty: bool = False,
+) -> list[PreparedState]:
+    """``fit_preparation`` for several numbers of kept categories, which share its passes over the rows."""
+    if min(top_ns) < 1:
+        raise FitError(f"top_n must be at least 1, got {min(top_ns)}")
     numeric, categorical = list(layout.numeric), list(layout.categorical)
 
     ranked = (
-        rank_values(value_counts(train, categorical), max(top_n, 2))
+        rank_values(value_counts(train, categorical), max(*top_ns, 2))
         .select("column_name", "rank", "value", "n")
         .collect()
     )
@@ -250,59 +244,63 @@ def fit_preparation(
         numeric = [c for c in numeric if stats[f"{c}__n"]]
         categorical = [c for c in categorical if stats[f"{c}__nulls"] < rows]
     exact = {r.column_name: r.median for r in median_numeric_exact(train, numeric).collect()} if exact_medians and numeric else {}
-    medians, modes, mode_counts, top, keep = {}, {}, {}, {}, {}
+    medians = {}
     for c in numeric:
         median = exact.get(c, stats[f"{c}__median"])
         medians[c] = None if median is None else int(median)
-    for c in categorical:
-        ranks = sorted(by_col[c])
-        non_null = [(rk, v, n) for rk, v, n in ranks if v is not None]
-        if not non_null:
-            raise FitError(f"category column {c} has no non-null train value, so it has no mode")
-        modes[c], mode_counts[c] = non_null[0][1], non_null[0][2]
-        top[c] = [[rk, v, n] for rk, v, n in ranks if rk <= top_n]
-        keep[c] = sorted({v for _, v, _ in top[c] if v is not None} | {modes[c]})
-
-    # Vocabulary and exact indicator moments from the counts.
-    vocabulary: list[list] = [[i, c, c, None] for i, c in enumerate(numeric)]
-    means: list[float] = []
-    stds: list[float] = []
-    for c in numeric:
-        n = int(stats[f"{c}__n"])
-        k = rows - n
-        m = float(medians[c] or 0)
-        mu = float(stats[f"{c}__mean"]) if n else 0.0
-        m2 = float(stats[f"{c}__var"]) * n if n else 0.0
-        mean = (n * mu + k * m) / rows
-        m2_all = m2 + (mu - m) ** 2 * n * k / rows
-        means.append(mean)
-        stds.append(math.sqrt(max(m2_all, 0.0) / rows))
-    for c in categorical:
-        counts = {v: n for _, v, n in by_col[c] if v is not None}
-        nulls = int(stats[f"{c}__nulls"])
-        keep_counts = {v: counts[v] for v in keep[c]}
-        keep_counts[modes[c]] += nulls
-        collapsed = rows - sum(keep_counts.values())
-        processed = dict(keep_counts)
-        if collapsed > 0:
-            processed[rare] = processed.get(rare, 0) + collapsed
-        for v in sorted(processed):
-            q = processed[v] / rows
-            vocabulary.append([len(vocabulary), f"{c}={v}", c, v])
-            means.append(q)
-            stds.append(math.sqrt(max(q * (1.0 - q), 0.0)))
-    return PreparedState(
-        numeric=numeric,
-        categorical=categorical,
-        top_n=top_n,
-        rare=rare,
-        train_rows=rows,
-        medians=medians,
-        modes=modes,
-        mode_counts=mode_counts,
-        top=top,
-        keep=keep,
-        vocabulary=vocabulary,
-        means=means,
-        stds=stds,
-    )
+    states = []
+    for top_n in top_ns:
+        modes, mode_counts, top, keep = {}, {}, {}, {}
+        for c in categorical:
+            ranks = sorted(by_col[c])
+            non_null = [(rk, v, n) for rk, v, n in ranks if v is not None]
+            if not non_null:
+                raise FitError(f"category column {c} has no non-null train value, so it has no mode")
+            modes[c], mode_counts[c] = non_null[0][1], non_null[0][2]
+            top[c] = [[rk, v, n] for rk, v, n in ranks if rk <= top_n]
+            keep[c] = sorted({v for _, v, _ in top[c] if v is not None} | {modes[c]})
+
+        # Vocabulary and exact indicator moments from the counts.
+        vocabulary: list[list] = [[i, c, c, None] for i, c in enumerate(numeric)]
+        means: list[float] = []
+        stds: list[float] = []
+        for c in numeric:
+            n = int(stats[f"{c}__n"])
+            k = rows - n
+            m = float(medians[c] or 0)
+            mu = float(stats[f"{c}__mean"]) if n else 0.0
+            m2 = float(stats[f"{c}__var"]) * n if n else 0.0
+            mean = (n * mu + k * m) / rows
+            m2_all = m2 + (mu - m) ** 2 * n * k / rows
+            means.append(mean)
+            stds.append(math.sqrt(max(m2_all, 0.0) / rows))
+        for c in categorical:
+            counts = {v: n for _, v, n in by_col[c] if v is not None}
+            nulls = int(stats[f"{c}__nulls"])
+            keep_counts = {v: counts[v] for v in keep[c]}
+            keep_counts[modes[c]] += nulls
+            collapsed = rows - sum(keep_counts.values())
+            processed = dict(keep_counts)
+            if collapsed > 0:
+                processed[rare] = processed.get(rare, 0) + collapsed
+            for v in sorted(processed):
+                q = processed[v] / rows
+                vocabulary.append([len(vocabulary), f"{c}={v}", c, v])
+                means.append(q)
+                stds.append(math.sqrt(max(q * (1.0 - q), 0.0)))
+        states.append(PreparedState(
+            numeric=numeric,
+            categorical=categorical,
+            top_n=top_n,
+            rare=rare,
+            train_rows=rows,
+            medians=medians,
+            modes=modes,
+            mode_counts=mode_counts,
+            top=top,
+            keep=keep,
+            vocabulary=vocabulary,
+            means=means,
+            stds=stds,
+        ))
+    return states

@@ -13,7 +13,7 @@ from clicklens.functions.expressions import event_day, seeded_bucket, split_of
 from clicklens.functions.logistic import sigmoid
 from clicklens.layout import LOG_LAYOUT, SPLIT_SEED, Layout
 from clicklens.operators import logistic, metrics, split
-from clicklens.operators.features import PreparedState, fit_preparation
+from clicklens.operators.features import PreparedState, fit_preparation, fit_preparations
 from clicklens.plans.profiling import click_log
 from clicklens.plans.solver import fit_to_minimum
 from clicklens.plans.training import TrainConfig, TrainResult, cache_table, train, training_table
@@ -371,7 +371,8 @@ def cross_validate_settings(
     """Mean loss of every setting over train rows scored by models that have not seen them, and the best one's test loss.
 
     Impressions are dealt to folds by a hash of their id.  Preparation and model
-    are fitted anew without each fold; the penalties share its passes.  Ties go
+    are fitted anew without each fold; all numbers of categories share the
+    passes of the preparation, the penalties those of the model.  Ties go
     to fewer categories, then to the larger penalty.  The chosen model is fitted
     on all train rows and written below ``out``.
     """
@@ -385,24 +386,25 @@ def cross_validate_settings(
         if {y for fold, y in seen if fold != k} != {0, 1}:
             raise ValueError(f"the rows to fit on without fold {k} need both labels")
 
-    def fits(rows: DataFrame, fitting: Column, top_n: int, some: Sequence[float]):
-        state = fit_preparation(rows.filter(fitting), layout, top_n, exact_medians=True, skip_empty=True)
+    def fits(rows: DataFrame, fitting: Column, state: PreparedState, some: Sequence[float]):
         table = cache_table(training_table(rows, state, fitting, label), state, expected_rows(state))
         try:
-            return state, fit_to_minimum(table, state, some)
+            return fit_to_minimum(table, state, some)
         finally:
             table.unpersist()
 
     loss = dict.fromkeys(((n, p) for n in sorted(top_ns) for p in sorted(penalties, reverse=True)), 0.0)
     rows = 0
-    for top_n in sorted(top_ns):
-        rows = 0
-        for k in range(folds):
-            for penalty, fit in zip(penalties, fits(train_df, F.col("_fold") != k, top_n, penalties)[1]):
-                loss[top_n, penalty] += (fit.test_loss or 0.0) * fit.test_rows
-            rows += fit.test_rows
+    for k in range(folds):
+        fitting = F.col("_fold") != k
+        for state in fit_preparations(train_df.filter(fitting), top_ns, layout, exact_medians=True, skip_empty=True):
+            found = fits(train_df, fitting, state, penalties)
+            for penalty, fit in zip(penalties, found):
+                loss[state.top_n, penalty] += (fit.test_loss or 0.0) * fit.test_rows
+        rows += found[0].test_rows
     best = min(loss, key=loss.get)
-    state, (fit,) = fits(current, is_train, best[0], [best[1]])
+    state = fit_preparation(current.filter(is_train), layout, best[0], exact_medians=True, skip_empty=True)
+    (fit,) = fits(current, is_train, state, [best[1]])
     state.save(spark, f"{out}/state")
     model_frame(spark, state, fit.weights).coalesce(1).write.mode("overwrite").parquet(f"{out}/model")
     test_loss = None if fit.test_loss is None else float(fit.test_loss)

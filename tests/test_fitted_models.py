@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from clicklens.functions.expressions import split_of
 from clicklens.layout import LOG_LAYOUT
 from clicklens.operators import metrics, split
-from clicklens.operators.features import fit_preparation
+from clicklens.operators.features import fit_preparation, fit_preparations
 from clicklens.operators.profile import median_numeric_exact
-from clicklens.plans import modeling
+from clicklens.plans import modeling, solver
 from clicklens.plans.profiling import click_log
+from clicklens.plans.training import training_table
 from clicklens.sources.landed import latest_versions
 
 
@@ -118,6 +119,25 @@ def test_cross_validation(spark, tiny):
     assert got[2].cv_loss == pytest.approx(total / n, abs=1e-7)
 
 
+def test_numbers_of_categories_share_a_preparation(spark, tiny):
+    train = split.train_rows(click_log(spark, tiny))
+    together = fit_preparations(train, [1, 3, 10], exact_medians=True)
+    assert together == [fit_preparation(train, top_n=n, exact_medians=True) for n in (1, 3, 10)]
+
+
+def test_minimum_needs_few_light_passes(spark, tiny, monkeypatch):
+    train = split.train_rows(click_log(spark, tiny))
+    state = fit_preparation(train, exact_medians=True)
+    table = training_table(train, state, F.lit(True), F.col("Label")).cache()
+    passes, count = solver.model_passes, []
+    monkeypatch.setattr(solver, "model_passes", lambda *a, **k: count.append(1) or passes(*a, **k))
+    (fit,) = solver.fit_to_minimum(table, state, [0.001])
+    x, y = dense(train, state)
+    w = minimum(x, y, 0.001)
+    assert fit.weights == pytest.approx(w, abs=1e-5) and len(count) <= 40
+    table.unpersist()
+
+
 def test_balanced_training(spark, sf001):
     r = modeling.train_evaluate_balanced(spark, sf001).first()
     current = latest_versions(click_log(spark, sf001))
