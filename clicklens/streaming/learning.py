@@ -48,11 +48,11 @@ def _learn(rows: DataFrame, state: PreparedState, last: Row | None, layout: Layo
         hours = sorted(r[0] for r in table.select("part").distinct().collect())
         if last and hours and hours[0] < last.hour:
             raise ValueError("rows must arrive in landing order, got some from an hour that is already closed")
-        partitions, out = table.rdd.getNumPartitions(), []
+        out = []
         for h in hours:
             again = last is not None and last.hour == h
             before = np.asarray(last.before if again else last.weights if last else np.zeros(state.width + 1))
-            sums = full_pass(table.filter(F.col("part") == h), state, before, partitions=partitions)
+            sums = full_pass(table.filter(F.col("part") == h), state, before)
             n, loss, gradient = sums["train_n"], sums["train_loss"], sums["grad"]
             if again:
                 n, loss, gradient = n + last.rows, loss + last.loss_sum, gradient + np.asarray(last.gradient)

@@ -69,6 +69,15 @@ def test_rows_cost_a_few_lookups_and_bytes(prepared):
     assert len(block.numeric) + len(block.codes) + len(block.label) <= 80 * block.rows
 
 
+def test_integers_take_as_few_bytes_as_they_need(prepared):
+    log, is_train, state, _ = prepared
+    narrow = log.withColumns({c: F.lit(1) for c in LOG_LAYOUT.numeric})
+    block = training_table(narrow, state, is_train, F.col("Label")).first()
+    assert len(block.numeric) <= (2 * block.rows + 8) * len(state.numeric)
+    wide = training_table(narrow.withColumn("I0", F.lit(2**31 - 1)), state, is_train, F.col("Label")).first()
+    assert wide.widths[0] == 4 and wide.widths[1:] == block.widths[1:]
+
+
 def test_several_models_share_a_pass(prepared):
     _, _, state, table = prepared
     weights = {k: np.random.default_rng(k).normal(scale=0.1, size=state.width + 1) for k in (3, 8)}
