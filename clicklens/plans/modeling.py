@@ -16,7 +16,7 @@ from clicklens.operators import logistic, metrics, split
 from clicklens.operators.features import PreparedState, fit_preparation, fit_preparations
 from clicklens.plans.profiling import click_log
 from clicklens.plans.solver import fit_to_minimum
-from clicklens.plans.training import TrainConfig, TrainResult, cache_table, train, training_table
+from clicklens.plans.training import TrainConfig, TrainResult, cache_table, train, train_together, training_table
 from clicklens.session import run_dir
 from clicklens.sources import drops, landed
 from clicklens.sources.tables import read_table, stored
@@ -507,55 +507,57 @@ def run_config_error(run) -> str | None:
 def train_grid_runs(spark: SparkSession, folder: str, out: str | None = None, layout: Layout = LOG_LAYOUT) -> DataFrame:
     """Train and evaluate one model per configuration row; invalid rows are reported, not run.
 
-    The current-impressions table is written once; the fitted state and the
-    cached training table are shared by all runs with the same ``top_n`` and
-    released before the next.  A run that fails for another reason than its
-    settings gets the status ``failed`` and does not stop the others.
+    The current-impressions table is written once.  All runs with the same
+    ``top_n`` share the fitted state, the cached training table and every pass
+    over it.  A run that fails for another reason than its settings gets the
+    status ``failed`` and does not stop the others.
     """
     out = out or run_dir(spark, "grid")
     runs = read_table(spark, folder, "train_runs").orderBy("top_n", "run_id").collect()
     current = current_impressions(spark, folder, f"{out}/current", layout)
     is_train = split_of(F.col(layout.key)) == F.lit("train")
     results = []
-    prepared: dict[int, tuple[PreparedState, DataFrame]] = {}
-    try:
-        for run in runs:
-            error = run_config_error(run)
-            if error:
-                results.append((run.run_id, "invalid", error, None, None, None, None))
-                continue
-            config = TrainConfig(
-                steps=int(run.n_steps),
-                learning_rate=float(run.learning_rate),
-                penalty=run.reg_type,
-                reg_param=float(run.reg_param),
-                init=run.init,
-                seed=int(run.seed) if run.seed is not None else SPLIT_SEED,
-                threshold=float(run.threshold),
-            )
-            try:
-                if run.top_n not in prepared:
-                    for _, table in prepared.values():
-                        table.unpersist()
-                    prepared.clear()
-                    state = fit_preparation(current.filter(is_train), layout, int(run.top_n))
-                    table = cache_table(
-                        training_table(current, state, is_train, F.col(layout.label)), state, expected_rows(state)
-                    )
-                    prepared[run.top_n] = (state, table)
-                state, table = prepared[run.top_n]
-                result = train(table, state, config)
-            except ValueError as exc:
-                results.append((run.run_id, "invalid", str(exc), None, None, None, None))
-                continue
-            except PySparkException as exc:
-                results.append((run.run_id, "failed", str(exc), None, None, None, None))
+
+    def failed(run, error: Exception) -> None:
+        if not isinstance(error, (ValueError, PySparkException)):
+            raise error
+        status = "invalid" if isinstance(error, ValueError) else "failed"
+        results.append((run.run_id, status, str(error), None, None, None, None))
+
+    groups: dict[int, list[tuple]] = {}
+    for run in runs:
+        error = run_config_error(run)
+        if error:
+            results.append((run.run_id, "invalid", error, None, None, None, None))
+            continue
+        config = TrainConfig(
+            steps=int(run.n_steps),
+            learning_rate=float(run.learning_rate),
+            penalty=run.reg_type,
+            reg_param=float(run.reg_param),
+            init=run.init,
+            seed=int(run.seed) if run.seed is not None else SPLIT_SEED,
+            threshold=float(run.threshold),
+        )
+        groups.setdefault(int(run.top_n), []).append((run, config))
+    for top_n, members in groups.items():
+        try:
+            state = fit_preparation(current.filter(is_train), layout, top_n)
+            table = cache_table(training_table(current, state, is_train, F.col(layout.label)), state, expected_rows(state))
+        except (ValueError, PySparkException) as error:
+            for run, _ in members:
+                failed(run, error)
+            continue
+        try:
+            found = train_together(table, state, [lambda shared, c=config: train(shared, state, c) for _, config in members])
+        finally:
+            table.unpersist()
+        for (run, _), result in zip(members, found):
+            if isinstance(result, Exception):
+                failed(run, result)
                 continue
             m = metrics.metrics_from_counts(**result.confusion)
             results.append((run.run_id, "ok", None, m["accuracy"], m["precision"], m["recall"], m["f1"]))
-    finally:
-        for _, table in prepared.values():
-            table.unpersist()
     spark.createDataFrame(results, GRID_RESULT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/results")
     return spark.read.parquet(f"{out}/results")
 

@@ -20,6 +20,9 @@ gradient for step ``t + 1``, so ``n`` steps cost ``n + 1`` jobs.
 from __future__ import annotations
 
 import math
+import threading
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -185,7 +188,7 @@ def initial_weights(width: int, init: str = "zeros", seed: int | None = None) ->
 SUMS = ("train_loss", "test_loss", "train_n", "test_n", "tp", "fn", "fp", "tn")
 
 
-def _pass_function(state: PreparedState, weights: list[np.ndarray], threshold: float):
+def _pass_function(state: PreparedState, weights: list[np.ndarray], thresholds: Sequence[float]):
     """Build the per-task function of one pass: for each model the gradient, then ``SUMS``; it only closes over NumPy arrays."""
     read, groups = block_reader(state), code_groups(state)
     n_num, scale = len(state.numeric), inverse_deviations(state)
@@ -194,7 +197,7 @@ def _pass_function(state: PreparedState, weights: list[np.ndarray], threshold: f
 
     def run(blocks):
         models = []
-        for w in weights:
+        for w, threshold in zip(weights, thresholds):
             tables, at = [], 1 + n_num
             for sizes in groups:
                 table = np.zeros(1)
@@ -203,12 +206,12 @@ def _pass_function(state: PreparedState, weights: list[np.ndarray], threshold: f
                     table, at = np.add.outer(table, own).ravel(), at + size - 1
                 tables.append(table)
             base = w[0] + w[1 + n_num :] @ low
-            models.append((base, w[1 : 1 + n_num] * scale[:n_num], tables, [np.zeros(len(t)) for t in tables], np.zeros(1 + n_num), np.zeros(8)))
+            models.append((base, w[1 : 1 + n_num] * scale[:n_num], tables, [np.zeros(len(t)) for t in tables], np.zeros(1 + n_num), np.zeros(8), threshold))
         for t, label, x, codes in read(blocks):
             side = 1.0 - 2.0 * label  # the sign of a score that is wrong
             clicked = label[t:] == 1
             clicks = int(clicked.sum())
-            for base, w_num, tables, active, grad, sums in models:
+            for base, w_num, tables, active, grad, sums, threshold in models:
                 z = w_num @ x
                 z += base
                 for table, code in zip(tables, codes):
@@ -227,7 +230,7 @@ def _pass_function(state: PreparedState, weights: list[np.ndarray], threshold: f
                 false = int((wrong[t:][~clicked] >= threshold).sum())
                 sums += loss[:t].sum(), loss[t:].sum(), t, len(clicked), hits, clicks - hits, false, len(clicked) - clicks - false
         rows = []
-        for _, _, _, active, grad, sums in models:
+        for _, _, _, active, grad, sums, _ in models:
             entries = [np.zeros(0)]
             for total, sizes in zip(active, groups):
                 total = total.reshape(sizes)
@@ -243,16 +246,80 @@ def blocks_of(table: DataFrame | RDD) -> RDD:
     return table.rdd if isinstance(table, DataFrame) else table
 
 
-def model_passes(table: DataFrame | RDD, state: PreparedState, weights: dict[int, np.ndarray], threshold: float = 0.5) -> dict[int, dict]:
-    """One job over the training table for several models: each one's summed gradient, losses and counts."""
-    run = _pass_function(state, [np.asarray(w, dtype=float) for w in weights.values()], threshold)
+def model_passes(table: DataFrame | RDD, state: PreparedState, weights: dict[int, np.ndarray], threshold: float | Sequence[float] = 0.5) -> dict[int, dict]:
+    """One job over the training table for several models: each one's summed gradient, losses and counts.
+
+    ``threshold`` holds for all models, or names one for each.
+    """
+    thresholds = np.broadcast_to(threshold, len(weights)).tolist()
+    run = _pass_function(state, [np.asarray(w, dtype=float) for w in weights.values()], thresholds)
     sums = total(blocks_of(table).mapPartitions(run), np.zeros((len(weights), 1 + state.width + len(SUMS))))
     cut = 1 + state.width
     return {k: {"grad": row[:cut]} | {name: float(v) if "loss" in name else int(v) for name, v in zip(SUMS, row[cut:])} for k, row in zip(weights, sums)}
 
 
-def full_pass(table: DataFrame | RDD, state: PreparedState, w: np.ndarray, threshold: float = 0.5) -> dict:
+class SharedTable:
+    """A training table whose passes serve several models that are trained at the same time.
+
+    Moving the rows costs more than working out one more model, so a pass waits
+    until every model still in training has asked for one, and then runs once
+    for all of them.
+    """
+
+    def __init__(self, table: DataFrame | RDD, models: int):
+        self.table, self.training = table, models
+        self.asked: list[dict] = []
+        self.changed = threading.Condition()
+
+    def full_pass(self, state: PreparedState, w: np.ndarray, threshold: float) -> dict:
+        own = {"weights": w, "threshold": threshold}
+        with self.changed:
+            self.asked.append(own)
+            self._run_if_complete(state)
+            self.changed.wait_for(lambda: "sums" in own)
+        # a pass that failed is tried again alone, so one model's fault does not stop the others
+        return own["sums"] or full_pass(self.table, state, w, threshold)
+
+    def leave(self, state: PreparedState) -> None:
+        with self.changed:
+            self.training -= 1
+            self._run_if_complete(state)
+
+    def _run_if_complete(self, state: PreparedState) -> None:
+        if self.asked and len(self.asked) == self.training:
+            asked, self.asked = self.asked, []
+            sums = {}
+            try:
+                sums = model_passes(self.table, state, {k: a["weights"] for k, a in enumerate(asked)}, [a["threshold"] for a in asked])
+            except Exception:
+                if len(asked) == 1:
+                    raise
+            finally:
+                for k, a in enumerate(asked):
+                    a["sums"] = sums.get(k)
+                self.changed.notify_all()
+
+
+def train_together(table: DataFrame | RDD, state: PreparedState, runs: Sequence[Callable]) -> list:
+    """Call each of ``runs`` with a table that shares its passes; a run's result, or the error it raised."""
+    shared = SharedTable(table, len(runs))
+
+    def outcome(run: Callable):
+        try:
+            return run(shared)
+        except Exception as error:
+            return error
+        finally:
+            shared.leave(state)
+
+    with ThreadPoolExecutor(len(runs)) as pool:
+        return list(pool.map(outcome, runs))
+
+
+def full_pass(table: DataFrame | RDD | SharedTable, state: PreparedState, w: np.ndarray, threshold: float = 0.5) -> dict:
     """``model_passes`` for one model at weights ``w``."""
+    if isinstance(table, SharedTable):
+        return table.full_pass(state, w, threshold)
     return model_passes(table, state, {0: w}, threshold)[0]
 
 
@@ -296,7 +363,7 @@ def cache_table(table: DataFrame, state: PreparedState, expected_rows: int) -> R
 
 
 def train(
-    table: DataFrame | RDD,
+    table: DataFrame | RDD | SharedTable,
     state: PreparedState,
     config: TrainConfig,
     weights: np.ndarray | None = None,

@@ -12,8 +12,8 @@ from clicklens.functions.expressions import split_of
 from clicklens.layout import LOG_LAYOUT
 from clicklens.operators import logistic
 from clicklens.operators.features import fit_preparation
-from clicklens.plans import modeling
-from clicklens.plans.training import TrainConfig, cache_table, code_groups, full_pass, model_passes, train, training_table
+from clicklens.plans import modeling, training
+from clicklens.plans.training import TrainConfig, cache_table, code_groups, full_pass, model_passes, train, train_together, training_table
 from clicklens.sources import drops
 
 
@@ -88,6 +88,18 @@ def test_several_models_share_a_pass(prepared):
         assert together[k] == pytest.approx(alone)
 
 
+def test_runs_trained_together_share_their_passes(prepared, monkeypatch):
+    _, _, state, table = prepared
+    configs = [TrainConfig(steps=4, threshold=0.3), TrainConfig(steps=2, penalty="ridge"), TrainConfig(steps=0)]
+    alone = [train(table, state, c) for c in configs]
+    passes, count = training.model_passes, []
+    monkeypatch.setattr(training, "model_passes", lambda *a: count.append(1) or passes(*a))
+    together = train_together(table, state, [lambda shared, c=c: train(shared, state, c) for c in configs])
+    assert len(count) == 5
+    for a, b in zip(alone, together):
+        assert b.weights == pytest.approx(a.weights, abs=1e-9) and b.confusion == a.confusion
+
+
 def test_other_labels_are_an_error(spark, prepared):
     log, is_train, state, _ = prepared
     bad = log.limit(5).withColumn("Label", F.lit(2))
