@@ -21,7 +21,7 @@ from clicklens.llm import words as W
 from clicklens.llm.storage import stored
 from clicklens.session import run_dir
 
-BLOCK_TOKENS = 600_000
+BLOCK_TOKENS = 400_000  # a task holds several blocks with their answers at once
 PART_REQUESTS = 1_500_000
 CUTOFF = 5  # n-grams seen more often keep their count undiscounted
 END = np.uint64(1)  # fingerprint of the end of a text, which is also what precedes its first word
@@ -44,6 +44,11 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return out
 
 
+def count_type(tokens: int) -> type:
+    """The narrowest type that holds how often anything occurs among so many tokens."""
+    return np.uint32 if tokens < 1 << 32 else np.int64
+
+
 def _discounted(count: np.ndarray, d: np.ndarray) -> np.ndarray:
     return np.where(count > CUTOFF, 1.0, d[np.minimum(count, CUTOFF)])
 
@@ -51,7 +56,8 @@ def _discounted(count: np.ndarray, d: np.ndarray) -> np.ndarray:
 class Unigrams:
     """Word probabilities; all unseen words share one token that gets the discounted mass."""
 
-    def __init__(self, stats: np.ndarray):
+    def __init__(self, stats: np.ndarray, kind: type = np.int64):
+        self.kind = kind  # of the counts that blocks are answered with
         self.total, self.types, seen = int(stats[0]), int(stats[1]), stats[1:].copy()
         self.d = discounts(seen)
         r = np.arange(1, CUTOFF + 1)
@@ -175,8 +181,8 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
             yield {c: batch.column(c)[i] for c in batch.schema.names}
 
 
-def _counted(blocks: DataFrame, bits: int, n: int) -> tuple[DataFrame, np.ndarray]:
-    """Training counts of every block's distinct n-grams; total, types and counts of counts."""
+def _counted(blocks: DataFrame, bits: int, n: int, kind: type) -> tuple[DataFrame, np.ndarray]:
+    """Training counts of every block's distinct n-grams, as numbers of type ``kind``; total, types and counts of counts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
@@ -189,6 +195,7 @@ def _counted(blocks: DataFrame, bits: int, n: int) -> tuple[DataFrame, np.ndarra
         total = np.bincount(place, weights=_numbers(table, "first", np.uint32), minlength=size).astype(np.int64)
         seen = np.bincount(np.minimum(total[total > 0], CUTOFF + 2), minlength=CUTOFF + 3)[1 : CUTOFF + 2]
         stats = [int(total.sum()), int((total > 0).sum()), *seen.tolist()]
+        total = total.astype(kind)
         return pa.table({"block": pa.chunked_array([table.column("block").combine_chunks(), pa.array([None], pa.string())]) , "part": pa.array([key[0].as_py()] * (len(cut)), pa.int32()), "value": pa.array([*(total[place[a:b]].tobytes() for a, b in zip(cut, cut[1:])), b""], pa.binary()), "stats": pa.array([[]] * (len(cut) - 1) + [stats], pa.list_(pa.int64()))})
 
     answers = blocks.select("block", "held", "sizes", "words", "codes").mapInArrow(ask, REQUEST).groupBy("part").applyInArrow(count, "block string, part int, value binary, stats array<long>")
@@ -199,12 +206,12 @@ def _counted(blocks: DataFrame, bits: int, n: int) -> tuple[DataFrame, np.ndarra
 
 def _probabilities(row: dict[str, pa.Scalar], b: _Block, order: int, unigrams: Unigrams, d: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Probability of every token after the ``order - 1`` before it, and how often the ``order`` before it were seen."""
-    seen = _answer(row, "seen_1", np.int64)
+    seen = _answer(row, "seen_1", unigrams.kind)
     texts = seen[np.searchsorted(b.words, END)]
     p, count = unigrams.p(seen)[b.codes], seen[b.codes]
     for n in range(2, order + 1):
         history = b.before(count, texts)
-        count = _answer(row, f"seen_{n}", np.int64)[b.ngrams(n)[1]]
+        count = _answer(row, f"seen_{n}", unigrams.kind)[b.ngrams(n)[1]]
         weight = _answer(row, f"weights_{n}", np.float64)[b.ngrams(n - 1, histories=True)[1]]
         known = _discounted(count, d[n]) * count / np.maximum(history + (weight < 0), 1)
         p = np.where(count > 0, known, np.abs(weight) * p)
@@ -226,7 +233,7 @@ def _backoff(known: DataFrame, bits: int, n: int, unigrams: Unigrams, d: list[np
         for row in _each(batches):
             b = _Block(row)
             p, history = _probabilities(row, b, n - 1, unigrams, d)
-            count = _answer(row, f"seen_{n}", np.int64)[b.ngrams(n)[1]][b.train]
+            count = _answer(row, f"seen_{n}", unigrams.kind)[b.ngrams(n)[1]][b.train]
             keys, place = b.ngrams(n - 1, histories=True)
             kept = np.bincount(place[b.train], weights=1 - _discounted(count, d[n]), minlength=len(keys))
             lower = np.bincount(place[b.train], weights=p[b.train] / count, minlength=len(keys))
@@ -261,12 +268,14 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     empty table gives an empty result; other columns are ignored.
     """
     blocks = coded_blocks(docs.withColumn("held_out", F.coalesce("held_out", F.lit(False))))
-    bits = int((blocks.agg(F.sum("n_tokens")).first()[0] or 0) // PART_REQUESTS).bit_length()
-    seen, stats = _counted(blocks, bits, 1)
-    unigrams, d = Unigrams(stats), [np.ones(0), np.ones(0)]
+    tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
+    bits = int(tokens // PART_REQUESTS).bit_length()
+    kind = count_type(tokens)
+    seen, stats = _counted(blocks, bits, 1, kind)
+    unigrams, d = Unigrams(stats, kind), [np.ones(0), np.ones(0)]
     known = blocks.select("block", "held", "sizes", "words", "codes", "ids").join(_by_block(seen, "seen_1"), "block")
     for n in range(2, order + 1):
-        seen, stats = _counted(blocks, bits, n)
+        seen, stats = _counted(blocks, bits, n, kind)
         d.append(discounts(stats[1:]))
         known = known.join(_by_block(seen, f"seen_{n}"), "block")
         known = known.join(_by_block(_backoff(known.drop("ids"), bits, n, unigrams, d), f"weights_{n}"), "block")
@@ -274,7 +283,7 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
             b = _Block(row)
-            words = _answer(row, "seen_1", np.int64)
+            words = _answer(row, "seen_1", unigrams.kind)
             p = np.log10(_probabilities(row, b, order, unigrams, d)[0])
             sums = [np.add.reduceat(x, b.first) for x in ((words > 0)[b.codes].astype(np.int64), unigrams.base(words)[b.codes], p)]
             n = len(b.first)

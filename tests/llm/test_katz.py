@@ -82,3 +82,7 @@ def test_whole_table_in_many_blocks_and_parts(spark, tiny, monkeypatch, order):
     check([tuple(r) for r in frame.collect()], got, order)
     held = [r for r in got if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_counts_take_no_more_bytes_than_the_corpus_needs():
+    assert katz.count_type(2**32 - 1) is np.uint32 and katz.count_type(2**32) is np.int64
