@@ -138,6 +138,27 @@ def test_minimum_needs_few_light_passes(spark, tiny, monkeypatch):
     table.unpersist()
 
 
+def test_models_of_similar_rows_start_from_fitted_ones(spark, sf001, monkeypatch):
+    train = split.train_rows(click_log(spark, sf001))
+    fold = F.col("impression_id") % 50
+    passes, count = solver.model_passes, []
+    monkeypatch.setattr(solver, "model_passes", lambda *a, **k: count.append(1) or passes(*a, **k))
+    start, needed = None, []
+    for k in (0, 1):
+        rows = train.filter(fold != k)
+        state = fit_preparation(rows, exact_medians=True)
+        table = training_table(rows, state, F.lit(True), F.col("Label")).cache()
+        count.clear()
+        fits = solver.fit_to_minimum(table, state, [0.01], start=start)
+        needed.append(len(count))
+        assert fits[0].weights == pytest.approx(minimum(*dense(rows, state), 0.01), abs=1e-5)
+        if start is None:
+            solver.sharpen(table, state, fits)
+            start = state, fits
+        table.unpersist()
+    assert needed[1] < needed[0]
+
+
 def test_balanced_training(spark, sf001):
     r = modeling.train_evaluate_balanced(spark, sf001).first()
     current = latest_versions(click_log(spark, sf001))
